@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstar.operators.star import TripStar
 from cabstar.pipeline import prepare_star
-from cabstar.plans import reports
-from cabstar.sources.files import table_path
+from cabstar.plans import analytics, dashboards, metrics, reports
+from cabstar.sources.files import read_table, table_path
 
 
 def trip_star(spark: SparkSession, data_dir: str) -> TripStar:
@@ -57,3 +57,159 @@ def preview_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_summary(trip_star(spark, data_dir).wide())
+
+
+# Advanced analytics ---------------------------------------------------------
+
+def revenue_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.revenue_statistics(wide_trips(spark, data_dir))
+
+
+def revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.revenue_percentiles(wide_trips(spark, data_dir))
+
+
+def approx_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_revenue_percentiles(wide_trips(spark, data_dir))
+
+
+def daily_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.daily_moving_average(wide_trips(spark, data_dir))
+
+
+def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.weekly_growth(wide_trips(spark, data_dir))
+
+
+def payment_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.payment_cohorts(wide_trips(spark, data_dir))
+
+
+def revenue_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.correlations(wide_trips(spark, data_dir))
+
+
+def revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.revenue_outliers(wide_trips(spark, data_dir))
+
+
+def revenue_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.revenue_segments(wide_trips(spark, data_dir))
+
+
+def payment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.payment_comparison(wide_trips(spark, data_dir))
+
+
+def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.kpi_summary(wide_trips(spark, data_dir))
+
+
+def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.peak_hours(wide_trips(spark, data_dir))
+
+
+def weekday_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.weekday_patterns(wide_trips(spark, data_dir))
+
+
+def top_rate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_rate_codes(wide_trips(spark, data_dir))
+
+
+# Business metrics -----------------------------------------------------------
+
+def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.publish_daily_kpis(wide_trips(spark, data_dir))
+
+
+def hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.publish_hourly_kpis(wide_trips(spark, data_dir))
+
+
+def kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.kpi_dashboard(wide_trips(spark, data_dir))
+
+
+def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.revenue_growth(wide_trips(spark, data_dir))
+
+
+def payment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.payment_revenue_share(wide_trips(spark, data_dir))
+
+
+def trip_volume_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.trip_volume_metrics(wide_trips(spark, data_dir))
+
+
+def distance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.distance_metrics(wide_trips(spark, data_dir))
+
+
+def passenger_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.passenger_analysis(wide_trips(spark, data_dir))
+
+
+def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.monthly_performance(wide_trips(spark, data_dir))
+
+
+def weekly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.weekly_performance(wide_trips(spark, data_dir))
+
+
+def revenue_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.revenue_per_mile(wide_trips(spark, data_dir))
+
+
+def tip_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.tip_efficiency(wide_trips(spark, data_dir))
+
+
+# Dashboard datasets ---------------------------------------------------------
+
+def analytics_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_star(spark, data_dir).register_wide_view()
+
+
+def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.headline_kpis(wide_trips(spark, data_dir))
+
+
+def hourly_trip_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.hourly_trip_series(wide_trips(spark, data_dir))
+
+
+def distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.distance_histogram(wide_trips(spark, data_dir))
+
+
+def revenue_by_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.revenue_by_rate_code(wide_trips(spark, data_dir))
+
+
+def pickup_revenue_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.pickup_revenue_points(wide_trips(spark, data_dir))
+
+
+def dropoff_trip_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.dropoff_trip_points(wide_trips(spark, data_dir))
+
+
+def filter_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard filter with no condition set: every trip."""
+    return dashboards.filter_trips(wide_trips(spark, data_dir))
+
+
+def trip_calculated_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.trip_calculated_fields(wide_trips(spark, data_dir))
+
+
+def dispute_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.dispute_rate(wide_trips(spark, data_dir))
+
+
+def saved_filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    filters = read_table(spark, data_dir, "saved_filters")
+    return dashboards.saved_filter_kpis(wide_trips(spark, data_dir), filters)
