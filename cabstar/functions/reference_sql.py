@@ -104,16 +104,22 @@ def _wide_columns() -> str:
     return ",\n    ".join(cols)
 
 
-# Staged trips (times parsed, exact repeats removed) and the wide trip rows
-# derived from them, as common table expressions named ``staged`` and ``wide``.
-# Queries append their own SELECT. There is no trip_id: it is free by design.
-WIDE_TRIPS_CTE = f"""WITH parsed AS (
+def wide_trips_cte(source: str = "taxi_trips") -> str:
+    """Staged trips (times parsed, exact repeats removed) and the wide trip rows
+    derived from them, as common table expressions named ``staged`` and
+    ``wide`` over the raw rows of ``source``. There is no trip_id: it is free
+    by design."""
+    return f"""WITH parsed AS (
   SELECT
     {_parsed_columns()}
-  FROM taxi_trips),
+  FROM {source}),
 staged AS (SELECT DISTINCT * FROM parsed),
 wide AS (
   SELECT
     {_wide_columns()}
   FROM staged)
 """
+
+
+# The wide trip rows of the raw ``taxi_trips`` table; queries append a SELECT.
+WIDE_TRIPS_CTE = wide_trips_cte()

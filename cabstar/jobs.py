@@ -9,11 +9,20 @@ and reused by every later job over the same, unchanged input.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cabstar.operators import partitioned
+from cabstar.operators import star as star_ops
 from cabstar.operators.star import TripStar
-from cabstar.pipeline import prepare_star
-from cabstar.plans import analytics, dashboards, metrics, reports
+from cabstar.pipeline import etl_pipeline, load_star, prepare_star, star_build_id
+from cabstar.plans import analytics, dashboards, metrics, quality, reports
+from cabstar.schema import STAR_TABLES
+from cabstar.session import shared_dir
+from cabstar.sources import catalog, csv_lines, files
+from cabstar.streaming import daily as streaming_daily
+from cabstar.streaming import incremental
 from cabstar.sources.files import read_table, table_path
 
 
@@ -213,3 +222,133 @@ def dispute_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     filters = read_table(spark, data_dir, "saved_filters")
     return dashboards.saved_filter_kpis(wide_trips(spark, data_dir), filters)
+
+
+# ETL stages, catalog and files -----------------------------------------------
+
+def _job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """A working folder for ``job`` over ``data_dir`` in the shared folder."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/{job}-{digest}"
+
+
+def trip_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips: times parsed, exact repeats removed, trip_id added."""
+    return trip_star(spark, data_dir).staged()
+
+
+def trip_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table of the star built from the staged trips."""
+    return trip_star(spark, data_dir).fact()
+
+
+def trip_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the eight star tables; row and column counts per table."""
+    star = trip_star(spark, data_dir)
+    return load_star(spark, star.layout, star.database)
+
+
+def trip_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A complete extract → transform → register run in its own folder.
+
+    Reruns overwrite every output, so the counts repeat run after run.
+    """
+    root = _job_dir(spark, data_dir, "trip-etl-run")
+    database = "trip_etl_" + root.rsplit("-", 1)[-1]
+    raw = read_table(spark, data_dir, "taxi_trips")
+    return etl_pipeline(spark, raw, root, database).row_counts()
+
+
+def list_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.list_tables(spark, trip_star(spark, data_dir).database)
+
+
+def describe_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.describe_tables(spark, trip_star(spark, data_dir).database, STAR_TABLES)
+
+
+def discover_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables found in the star's folders, registered in a discovery database."""
+    star = trip_star(spark, data_dir)
+    database = "discovered_" + star.database.split("_", 1)[-1]
+    return catalog.discover_tables(spark, star.layout.star_root, database,
+                                   location=f"{star.layout.root}/catalog/{database}.db")
+
+
+def trip_hour_payment_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad-hoc SQL over the registered star tables."""
+    star = trip_star(spark, data_dir)
+    return catalog.sql_query(spark, reports.trip_hour_payment_sql(star.database))
+
+
+def pickup_hour_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star_ops.pickup_hour_dim(trip_star(spark, data_dir).staged())
+
+
+def distance_bucket_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star_ops.distance_bucket_dim(trip_star(spark, data_dir).staged())
+
+
+def data_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the star, save the JSON report and fail on an overall FAIL."""
+    star = trip_star(spark, data_dir)
+    result = quality.quality_report(spark, star.fact(), star.table("datetime_dim"), star.wide(),
+                                    report_dir=f"{star.layout.root}/quality")
+    return result.report
+
+
+def type_validity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.type_validity(read_table(spark, data_dir, "taxi_trips"))
+
+
+def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the payment-type revenue report as CSV and read it back."""
+    report = reports.revenue_by_payment_type(wide_trips(spark, data_dir))
+    path = _job_dir(spark, data_dir, "report-export") + "/revenue_by_payment_type"
+    files.csv_export(report, path)
+    return files.csv_read_back(spark, path, report.schema)
+
+
+def partitioned_trip_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write staged trips by pickup year and month; rows read back per partition."""
+    path = _job_dir(spark, data_dir, "trips-by-month")
+    partitioned.write_trips_by_month(trip_star(spark, data_dir).staged(), path)
+    return partitioned.rows_per_partition(spark, path)
+
+
+# Ingest and streaming -------------------------------------------------------
+
+def trip_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the raw CSV lines; malformed lines go to a quarantine table."""
+    lines = read_table(spark, data_dir, "trip_csv_lines")
+    result = csv_lines.ingest_csv_lines(lines)
+    root = _job_dir(spark, data_dir, "csv-ingest")
+    csv_lines.write_ingest(result, f"{root}/trips", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/trips")
+
+
+def _stream_root(spark: SparkSession, data_dir: str, job: str) -> tuple[TripStar, str]:
+    """The star and a working folder tied to this build of it, so a rebuilt
+    star never meets state streamed against an older one."""
+    star = trip_star(spark, data_dir)
+    build = hashlib.sha1((star_build_id(spark, star.layout) or "").encode("utf-8")).hexdigest()[:12]
+    return star, f"{star.layout.root}/{job}-{build}"
+
+
+def _late_source(data_dir: str) -> str:
+    # A glob, so the stream lists the late table's files whether it is one
+    # file or a folder of them.
+    return table_path(data_dir, "late_trips") + "*"
+
+
+def incremental_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips plus every late trip not loaded before, streamed from late_trips."""
+    star, root = _stream_root(spark, data_dir, "incremental-load")
+    return incremental.load_late_trips(spark, star.layout.staged, _late_source(data_dir), root)
+
+
+def streaming_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily KPIs kept current while late trips stream in."""
+    star, root = _stream_root(spark, data_dir, "daily-kpis-stream")
+    return streaming_daily.streaming_daily_kpis(spark, star.layout.staged,
+                                                _late_source(data_dir), root)

@@ -200,6 +200,31 @@ def wide_from_keyed(keyed: DataFrame) -> DataFrame:
     return keyed.select(WIDE_COLUMNS)
 
 
+def wide_from_staged(staged: DataFrame) -> DataFrame:
+    """The wide trip rows computed straight from staged trips.
+
+    Gives the same values as the star's wide view (a key with a NULL part
+    blanks all of its columns, codes get their labels) without building the
+    dimensions; used where trips arrive in batches after the star was built.
+    """
+    def pair(a: str, b: str) -> F.Column:
+        return F.col(a).isNotNull() & F.col(b).isNotNull()
+
+    times = pair("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    pickup = pair("pickup_latitude", "pickup_longitude")
+    dropoff = pair("dropoff_latitude", "dropoff_longitude")
+    masked = {"tpep_pickup_datetime": times, "tpep_dropoff_datetime": times,
+              "pickup_longitude": pickup, "pickup_latitude": pickup,
+              "dropoff_longitude": dropoff, "dropoff_latitude": dropoff}
+    cols = [F.when(masked[c], F.col(c)).alias(c) if c in masked else F.col(c)
+            for c in WIDE_COLUMNS if c not in ("rate_code_name", "payment_type_name")]
+    cols.append(F.when(F.col("ratecodeid").isNotNull(), rate_code_name("ratecodeid"))
+                .alias("rate_code_name"))
+    cols.append(F.when(F.col("payment_type").isNotNull(), payment_type_name("payment_type"))
+                .alias("payment_type_name"))
+    return staged.select(cols)
+
+
 def wide_from_star(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The wide view rebuilt from a fact table and its dimensions by left joins.
 

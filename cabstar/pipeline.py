@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cabstar.operators.extract import ExtractResult, extract_trips
 from cabstar.operators.star import StarLayout, TripStar, transform_trips
-from cabstar.schema import STAR_TABLES
+from cabstar.plans.reports import TABLE_ROW_COUNTS_SQL
+from cabstar.schema import DIMENSION_COLUMNS, FACT_COLUMNS, STAR_TABLES
 from cabstar.session import file_signature, read_marker, shared_dir, write_marker
 from cabstar.sources.catalog import register_tables
 
@@ -70,6 +71,11 @@ def etl_pipeline(spark: SparkSession, raw: DataFrame, root: str, database: str)
 
 
 _BUILT_MARKER = "_STAR_BUILT"
+
+
+def star_build_id(spark: SparkSession, layout: StarLayout) -> str | None:
+    """The input listing the star under ``layout`` was last built from."""
+    return read_marker(spark, f"{layout.root}/{_BUILT_MARKER}")
 _prepared: dict[tuple[str, str], TripStar] = {}
 
 
@@ -100,3 +106,15 @@ def prepare_star(spark: SparkSession, raw_path: str, database: str | None = None
     star = TripStar(spark, layout, database)
     _prepared[cache_key] = star
     return star
+
+
+# Expected registration report: the star tables' row counts, their column
+# counts and no error.
+CATALOG_LOAD_SQL = f"""
+WITH counts AS ({TABLE_ROW_COUNTS_SQL})
+SELECT table_name, row_count,
+       CAST(CASE table_name {' '.join(f"WHEN '{n}' THEN {len(c)}" for n, c in DIMENSION_COLUMNS.items())}
+            WHEN 'fact_table' THEN {len(FACT_COLUMNS)} END AS INT) AS column_count,
+       CAST(NULL AS VARCHAR) AS error
+FROM counts
+"""

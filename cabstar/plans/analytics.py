@@ -30,7 +30,11 @@ PERCENTILES = [
     ("P99", 0.99),
 ]
 
-WHOLE_FRAME = Window.partitionBy()
+
+
+def whole_frame() -> Window:
+    """A window over all rows of a (small, already grouped) result."""
+    return Window.partitionBy()
 
 
 def revenue_statistics(trips: DataFrame) -> DataFrame:
@@ -250,7 +254,7 @@ def revenue_segments(trips: DataFrame, bounds: tuple[float, float] = (20.0, 50.0
         "revenue_segment", "trip_count",
         money_value(F.col("rev")).alias("segment_revenue"),
         money_mean(F.col("rev"), F.col("n")).alias("avg_revenue"),
-        percent(F.col("trip_count"), F.sum("trip_count").over(WHOLE_FRAME)).alias("pct_of_trips"),
+        percent(F.col("trip_count"), F.sum("trip_count").over(whole_frame())).alias("pct_of_trips"),
     ).orderBy(F.col("segment_revenue").desc_nulls_last(), "revenue_segment")
 
 
@@ -295,7 +299,7 @@ def payment_comparison(trips: DataFrame) -> DataFrame:
         money_mean(F.col("rev"), F.col("n")).alias("avg_revenue"),
         money_mean(F.col("tip"), F.col("n_tip")).alias("avg_tip"),
         "avg_tip_percentage",
-        percent(F.col("trips"), F.sum("trips").over(WHOLE_FRAME)).alias("market_share_pct"),
+        percent(F.col("trips"), F.sum("trips").over(whole_frame())).alias("market_share_pct"),
     ).orderBy(F.col("total_revenue").desc_nulls_last(), "payment_type_name")
 
 
@@ -365,7 +369,7 @@ def peak_hours(trips: DataFrame) -> DataFrame:
     return g.select(
         "pick_hour", "trips", money_value(F.col("rev")).alias("revenue"),
         money_mean(F.col("rev"), F.col("n")).alias("avg_fare"),
-        percent(F.col("trips"), F.sum("trips").over(WHOLE_FRAME)).alias("pct_of_total_trips"),
+        percent(F.col("trips"), F.sum("trips").over(whole_frame())).alias("pct_of_total_trips"),
     ).orderBy(F.col("trips").desc(), F.col("pick_hour").asc())
 
 

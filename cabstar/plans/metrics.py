@@ -14,7 +14,7 @@ from cabstar.functions import reference_sql as R
 from cabstar.functions.calendar import day_of, week_start
 from cabstar.functions.numeric import (money_mean, money_percent, money_sum, money_value,
                                        percent, round_half_away_ratio, round_value)
-from cabstar.plans.analytics import MEAN_TIP_PERCENTAGE_SQL_EXPR, WHOLE_FRAME, mean_tip_percentage
+from cabstar.plans.analytics import MEAN_TIP_PERCENTAGE_SQL_EXPR, mean_tip_percentage, whole_frame
 from cabstar.plans.reports import ONE, timed_trips
 
 DAILY_KPIS_VIEW = "vw_daily_kpis"
@@ -62,7 +62,7 @@ def publish_daily_kpis(trips: DataFrame, name: str = DAILY_KPIS_VIEW) -> DataFra
     return view.sparkSession.table(name)
 
 
-DAILY_KPIS_SQL = R.WIDE_TRIPS_CTE + f""",
+DAILY_KPIS_BODY_SQL = f""",
 g AS (
   SELECT CAST(tpep_pickup_datetime AS DATE) AS metric_date, count(*) AS total_trips,
          count(DISTINCT vendorid) AS active_vendors,
@@ -79,6 +79,7 @@ SELECT metric_date, CAST(total_trips AS BIGINT) AS total_trips,
        {R.money_percent('tips', 'fares')} AS tip_percentage
 FROM g ORDER BY metric_date
 """
+DAILY_KPIS_SQL = R.WIDE_TRIPS_CTE + DAILY_KPIS_BODY_SQL
 
 
 def hourly_kpis(trips: DataFrame) -> DataFrame:
@@ -205,7 +206,7 @@ def payment_revenue_share(trips: DataFrame) -> DataFrame:
     return g.select(
         "payment_type_name", "trips", money_value(F.col("rev")).alias("total_revenue"),
         money_mean(F.col("rev"), F.col("n")).alias("avg_revenue"),
-        money_percent(F.col("rev"), F.sum("rev").over(WHOLE_FRAME)).alias("revenue_share_pct"),
+        money_percent(F.col("rev"), F.sum("rev").over(whole_frame())).alias("revenue_share_pct"),
     ).orderBy(F.col("total_revenue").desc_nulls_last(), "payment_type_name")
 
 
@@ -284,7 +285,7 @@ def passenger_analysis(trips: DataFrame) -> DataFrame:
     return g.select(
         "passenger_count", "trips", money_value(F.col("rev")).alias("revenue"),
         money_mean(F.col("rev"), F.col("n")).alias("avg_fare"),
-        percent(F.col("trips"), F.sum("trips").over(WHOLE_FRAME)).alias("trip_share_pct"),
+        percent(F.col("trips"), F.sum("trips").over(whole_frame())).alias("trip_share_pct"),
     ).orderBy("passenger_count")
 
 

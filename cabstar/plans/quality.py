@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabstar.functions import reference_sql as R
 from cabstar.functions.numeric import money_mean, money_sum, money_value, round_value
 from cabstar.functions.timeparse import is_invalid_time_text
 from cabstar.sources.files import json_report_sink
@@ -218,3 +219,23 @@ def quality_report(spark: SparkSession, fact: DataFrame, datetime_dim: DataFrame
     if fail_on_fail and row["status"] == FAIL:
         raise QualityCheckFailed(f"quality status FAIL (score {row['overall_score']})")
     return QualityReport(result, row["status"], path)
+
+
+TYPE_VALIDITY_CHECK_SQL = f"""
+WITH g AS (
+  SELECT count(*) AS rows,
+         count(*) FILTER (WHERE tpep_pickup_datetime IS NOT NULL
+                          AND ({R.parse_time('tpep_pickup_datetime')}) IS NULL) AS bad_pickup,
+         count(*) FILTER (WHERE tpep_dropoff_datetime IS NOT NULL
+                          AND ({R.parse_time('tpep_dropoff_datetime')}) IS NULL) AS bad_dropoff
+  FROM taxi_trips),
+s AS (
+  SELECT *, CASE WHEN rows > 0 THEN (rows - bad_pickup - bad_dropoff) * 100.0 / rows
+                 ELSE 0.0 END AS score
+  FROM g)
+SELECT 'type_validation' AS "check", 'validation' AS type,
+       CASE WHEN score >= 99 THEN 'PASS' ELSE 'FAIL' END AS status, CAST(score AS DOUBLE) AS score,
+       MAP {{'total_rows': CAST(rows AS VARCHAR), 'invalid_pickup': CAST(bad_pickup AS VARCHAR),
+            'invalid_dropoff': CAST(bad_dropoff AS VARCHAR)}} AS details
+FROM s
+"""

@@ -19,7 +19,7 @@ from cabstar.functions import reference_sql as R
 from cabstar.functions.numeric import money_mean, money_sum, money_value
 from cabstar.schema import STAR_TABLES
 
-ONE = F.lit(1)
+ONE = "*"  # count(ONE) counts every row, NULLs included
 
 
 def timed_trips(trips: DataFrame) -> DataFrame:
@@ -163,6 +163,20 @@ GROUP BY passenger_count ORDER BY passenger_count
 """
 
 
+def trip_hour_payment_sql(database: str) -> str:
+    """SQL text listing each trip's pickup hour, payment label and total.
+
+    Inner joins of the fact table to the datetime and payment dimensions, so
+    trips without both times or without a payment code are left out.
+    """
+    return f"""
+SELECT f.trip_id, d.pick_hour, p.payment_type_name, f.total_amount
+FROM `{database}`.fact_table f
+JOIN `{database}`.datetime_dim d ON f.datetime_id = d.datetime_id
+JOIN `{database}`.payment_type_dim p ON f.payment_type_id = p.payment_type_id
+"""
+
+
 def preview_table(df: DataFrame, key: str, n: int = 10) -> DataFrame:
     """The ``n`` rows with the smallest ``key``, in key order, so it repeats.
 
