@@ -43,16 +43,15 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.substring(field, F.lit(2), F.length(field) - 2)).otherwise(field)
 
 
-def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, ok) for one field's text under its column type."""
+def _typed(text: Column, dtype: T.DataType) -> Column:
+    """A field's value under its column type; NULL when empty or malformed."""
     if isinstance(dtype, T.IntegerType):
         value = F.when(text.rlike(INT_PATTERN), text.try_cast("int"))
     elif isinstance(dtype, T.DoubleType):
         value = F.when(text.rlike(DOUBLE_PATTERN), text.try_cast("double"))
     else:
         value = text
-    present = text != ""
-    return F.when(present, value), (~present) | value.isNotNull()
+    return F.when(text != "", value)
 
 
 @dataclass
@@ -62,29 +61,34 @@ class IngestResult:
 
 
 def ingest_csv_lines(lines: DataFrame) -> IngestResult:
-    """Split CSV lines into typed trip rows and quarantined lines."""
+    """Split CSV lines into typed trip rows and quarantined lines.
+
+    The work is laid out in narrow steps (clean and split, type each field,
+    judge the line) so that every field is unquoted and typed once and the
+    generated code stays small.
+    """
     text = clean_line(F.col("line"))
-    staged = lines.select("file_name", "line_no", "line", text.alias("text")) \
+    kept = lines.select("file_name", "line_no", "line", text.alias("text")) \
         .where((F.trim(F.col("text")) != "") & (F.col("text") != CSV_HEADER))
-    fields = F.split(F.col("text"), ",", -1)
-    parsed = staged.select("file_name", "line_no", "line", F.size(fields).alias("n_fields"),
-                           fields.alias("fields"))
-    values, oks = [], []
-    for i, (name, dtype) in enumerate(RAW_FIELDS):
-        raw = _unquote(F.col("fields")[i])
-        value, ok = _typed(raw, dtype)
-        values.append(value.alias(name))
-        oks.append((name, dtype, ok, raw))
+    split = kept.select(
+        "file_name", "line_no", "line",
+        F.transform(F.split(F.col("text"), ",", -1), _unquote).alias("fields"))
+    names = [name for name, _ in RAW_FIELDS]
+    typed = split.select(
+        "file_name", "line_no", "line", F.size("fields").alias("n_fields"),
+        *[F.get("fields", i).alias(f"raw_{i}") for i in range(FIELD_COUNT)],
+        *[_typed(F.get("fields", i), dtype).alias(name)
+          for i, (name, dtype) in enumerate(RAW_FIELDS)])
     reason = F.when(F.col("n_fields") != FIELD_COUNT,
                     F.concat(F.lit(f"expected {FIELD_COUNT} fields, found "),
                              F.col("n_fields").cast("string")))
-    for name, dtype, ok, raw in oks:
-        reason = reason.when(~ok, F.concat(F.lit(f"not a valid {dtype.simpleString()} in {name}: "),
-                                           F.substring(raw, 1, 60)))
-    checked = parsed.select("file_name", "line_no", "line", reason.alias("reason"),
-                            F.when(F.col("n_fields") == FIELD_COUNT,
-                                   F.struct(*values)).alias("trip"))
-    rows = checked.where(F.col("reason").isNull()).select("file_name", "line_no", "trip.*")
+    for i, (name, dtype) in enumerate(RAW_FIELDS):
+        bad = (F.col(f"raw_{i}") != "") & F.col(name).isNull()
+        reason = reason.when(bad, F.concat(
+            F.lit(f"not a valid {dtype.simpleString()} in {name}: "),
+            F.substring(F.col(f"raw_{i}"), 1, 60)))
+    checked = typed.select("file_name", "line_no", "line", *names, reason.alias("reason"))
+    rows = checked.where(F.col("reason").isNull()).select("file_name", "line_no", *names)
     quarantine = checked.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "reason")
     return IngestResult(rows, quarantine)
