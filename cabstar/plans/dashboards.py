@@ -160,7 +160,7 @@ def filter_trips(trips: DataFrame, date_from: date | None = None, date_to: date
         cond = cond & (F.col("passenger_count") >= passenger_min)
     if passenger_max is not None:
         cond = cond & (F.col("passenger_count") <= passenger_max)
-    return trips.where(F.coalesce(cond, F.lit(False)))
+    return trips.where(cond)
 
 
 def trip_calculated_fields(trips: DataFrame) -> DataFrame:
