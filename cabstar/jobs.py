@@ -352,3 +352,17 @@ def streaming_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     star, root = _stream_root(spark, data_dir, "daily-kpis-stream")
     return streaming_daily.streaming_daily_kpis(spark, star.layout.staged,
                                                 _late_source(data_dir), root)
+
+
+def star_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surrogate keys unique and set, and every fact foreign key resolving."""
+    star = trip_star(spark, data_dir)
+    dims = {d.name: star.table(d.name) for d in star_ops.DIMENSIONS}
+    keys = {d.name: d.key for d in star_ops.DIMENSIONS}
+    return quality.star_key_integrity(star.fact(), dims, keys)
+
+
+def trip_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The malformed CSV lines, with file, line number and reason."""
+    trip_csv_ingest(spark, data_dir)
+    return spark.read.parquet(_job_dir(spark, data_dir, "csv-ingest") + "/quarantine")

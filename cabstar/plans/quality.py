@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from cabstar.functions import reference_sql as R
 from cabstar.functions.numeric import money_mean, money_sum, money_value, round_value
 from cabstar.functions.timeparse import is_invalid_time_text
+from cabstar.operators.star import DIMENSIONS
 from cabstar.sources.files import json_report_sink
 
 CHECK_SCHEMA = T.StructType([
@@ -239,3 +240,50 @@ SELECT 'type_validation' AS "check", 'validation' AS type,
             'invalid_dropoff': CAST(bad_dropoff AS VARCHAR)}} AS details
 FROM s
 """
+
+
+def star_key_integrity(fact: DataFrame, dims: dict[str, DataFrame],
+                       keys: dict[str, str]) -> DataFrame:
+    """Key checks of a star, one row per dimension.
+
+    rows and distinct_keys of the dimension (equal when keys are unique),
+    null_keys (should be 0), fact_rows_with_key (fact rows whose foreign key
+    is set) and dangling_keys (set foreign keys with no dimension row; should
+    be 0). Dangling keys are found with an anti-join on the key alone.
+    """
+    parts = []
+    for name, dim in dims.items():
+        key = keys[name]
+        stats = dim.agg(F.count(F.lit(1)).alias("rows"),
+                        F.count_distinct(F.col(key)).alias("distinct_keys"),
+                        F.count_if(F.col(key).isNull()).alias("null_keys"))
+        set_keys = fact.select(F.col(key).alias("fk")).where(F.col("fk").isNotNull())
+        dangling = set_keys.join(dim.select(F.col(key).alias("fk")), "fk", "left_anti") \
+            .agg(F.count(F.lit(1))).scalar()
+        with_key = set_keys.agg(F.count(F.lit(1))).scalar()
+        parts.append(stats.select(F.lit(name).alias("table_name"), "rows", "distinct_keys",
+                                  "null_keys", with_key.alias("fact_rows_with_key"),
+                                  dangling.alias("dangling_keys")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _key_integrity_sql() -> str:
+    parts = []
+    for d in DIMENSIONS:
+        cols = ", ".join(d.natural_key)
+        set_cond = " AND ".join(f"{c} IS NOT NULL" for c in d.natural_key)
+        parts.append(
+            f"SELECT '{d.name}' AS table_name, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT {cols} FROM staged)) AS rows, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT {cols} FROM staged)) AS distinct_keys, "
+            f"CAST(0 AS BIGINT) AS null_keys, "
+            f"(SELECT count(*) FROM staged WHERE {set_cond}) AS fact_rows_with_key, "
+            f"CAST(0 AS BIGINT) AS dangling_keys")
+    return R.WIDE_TRIPS_CTE + "\nUNION ALL\n".join(parts) + "\n"
+
+
+# Expected key checks: keys unique and set, every set foreign key resolving.
+STAR_KEY_INTEGRITY_SQL = _key_integrity_sql()
