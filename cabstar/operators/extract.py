@@ -17,9 +17,10 @@ def typed_raw(raw: DataFrame) -> DataFrame:
     """The 19 raw columns in file order with their typed-raw types.
 
     Names match case-insensitively, so CSV headers such as ``VendorID`` work.
-    Times stay text here.
+    Text that is not a number of the column's type becomes NULL. Times stay
+    text here.
     """
-    return raw.select([F.col(name).cast(dtype).alias(name) for name, dtype in RAW_FIELDS])
+    return raw.select([F.col(name).try_cast(dtype).alias(name) for name, dtype in RAW_FIELDS])
 
 
 def parse_timestamps(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
