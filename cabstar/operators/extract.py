@@ -72,7 +72,9 @@ def extract_trips(spark: SparkSession, raw: DataFrame, path: str) -> ExtractResu
     parsed = parse_timestamps(typed)
     staged = assign_trip_id(drop_duplicate_trips(parsed)).select(STAGED_COLUMNS)
     staged = staged.observe(rows_out, F.count(F.lit(1)).alias("n"))
-    parquet_sink(staged, path)
+    # Sorted by pickup time within each file (no extra shuffle), so scans
+    # bounded in time can skip row groups.
+    parquet_sink(staged.sortWithinPartitions("tpep_pickup_datetime"), path)
     return ExtractResult(path, int(rows_in.get["n"]), int(rows_out.get["n"]))
 
 

@@ -269,7 +269,10 @@ def transform_trips(spark: SparkSession, staged_path: str, layout: StarLayout) -
         paths[dim.name] = layout.table(dim.name)
         parquet_sink(keyed_dimension(staged, dim.name), paths[dim.name])
     stored = {name: spark.read.parquet(path) for name, path in paths.items()}
-    parquet_sink(key_trips(staged, stored), layout.keyed)
+    # Sorted by pickup time within each file, so row-group statistics let
+    # time-bounded scans (dashboard date filters, late-trip checks) skip data.
+    keyed = key_trips(staged, stored).sortWithinPartitions("tpep_pickup_datetime")
+    parquet_sink(keyed, layout.keyed)
     paths["fact_table"] = layout.table("fact_table")
     parquet_sink(fact_from_keyed(spark.read.parquet(layout.keyed)), paths["fact_table"])
     return paths

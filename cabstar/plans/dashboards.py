@@ -147,11 +147,13 @@ def filter_trips(trips: DataFrame, date_from: date | None = None, date_to: date
     so Parquet min/max statistics can skip row groups.
     """
     cond = F.lit(True)
-    pickup_day = day_of("tpep_pickup_datetime")
+    pickup = F.col("tpep_pickup_datetime")
+    # Date bounds as timestamp ranges on the column itself, so that Parquet
+    # row-group statistics can skip data outside them.
     if date_from is not None:
-        cond = cond & (pickup_day >= F.lit(date_from))
+        cond = cond & (pickup >= F.lit(date_from).cast("timestamp_ntz"))
     if date_to is not None:
-        cond = cond & (pickup_day <= F.lit(date_to))
+        cond = cond & (pickup < F.date_add(F.lit(date_to), 1).cast("timestamp_ntz"))
     if payment_types is not None:
         cond = cond & F.col("payment_type_name").isin(list(payment_types))
     if rate_codes is not None:

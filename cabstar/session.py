@@ -8,6 +8,8 @@ an executor. Nothing here falls back to a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings the library relies on. AQE re-plans joins and aggregations from
@@ -21,10 +23,21 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "snappy",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 1024,
+                           minimum: int = 8) -> int:
+    """A starting shuffle partition count for ``input_bytes`` of input.
+
+    Adaptive execution coalesces partitions that turn out small, so the
+    count is an upper bound: aim at ``target_bytes`` per partition of input,
+    which keeps each reducer's share within executor memory at any scale
+    (100 TB of input gives about 400,000).
+    """
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "cabstar",
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's recommended settings."""
@@ -95,19 +108,23 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 
 def file_signature(spark: SparkSession, path: str) -> str:
-    """Length and modification time of every file under ``path``.
+    """A digest of the name, length and modification time of every file under
+    ``path``, with the file count and total size.
 
     Used to tell whether an input changed since a derived table was built.
     Only file metadata is listed; no data is read.
     """
     fs, jpath = hadoop_fs(spark, path)
     parts = []
+    total = 0
     files = fs.listFiles(jpath, True)
     while files.hasNext():
         status = files.next()
+        total += status.getLen()
         parts.append(f"{status.getPath().toString()}:{status.getLen()}:"
                      f"{status.getModificationTime()}")
-    return "|".join(sorted(parts))
+    digest = hashlib.sha256("|".join(sorted(parts)).encode("utf-8")).hexdigest()
+    return f"{len(parts)} files, {total} bytes, sha256 {digest}"
 
 
 def list_subfolders(spark: SparkSession, root: str) -> list[str]:
