@@ -21,6 +21,7 @@ partition holding a hot key such as a busy airport pickup point.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -261,13 +262,21 @@ class StarLayout:
         return f"{self.star_root}/{name}"
 
 
-def transform_trips(spark: SparkSession, staged_path: str, layout: StarLayout) -> dict[str, str]:
-    """Build and write the seven dimensions, the keyed trips and the fact table."""
+def transform_trips(spark: SparkSession, staged_path: str, layout: StarLayout,
+                    parallel_jobs: int = 4) -> dict[str, str]:
+    """Build and write the seven dimensions, the keyed trips and the fact table.
+
+    The dimension writes do not depend on each other, so they are submitted
+    as concurrent Spark jobs (each scans only its own key columns of the
+    staged trips); the keyed trips wait for all of them.
+    """
     staged = spark.read.parquet(staged_path)
-    paths = {}
-    for dim in DIMENSIONS:
-        paths[dim.name] = layout.table(dim.name)
-        parquet_sink(keyed_dimension(staged, dim.name), paths[dim.name])
+    paths = {dim.name: layout.table(dim.name) for dim in DIMENSIONS}
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        futures = [pool.submit(parquet_sink, keyed_dimension(staged, name), path)
+                   for name, path in paths.items()]
+        for future in futures:
+            future.result()
     stored = {name: spark.read.parquet(path) for name, path in paths.items()}
     # Sorted by pickup time within each file, so row-group statistics let
     # time-bounded scans (dashboard date filters, late-trip checks) skip data.

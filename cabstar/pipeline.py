@@ -18,7 +18,7 @@ from cabstar.operators.star import StarLayout, TripStar, transform_trips
 from cabstar.plans.reports import TABLE_ROW_COUNTS_SQL
 from cabstar.schema import DIMENSION_COLUMNS, FACT_COLUMNS, STAR_TABLES
 from cabstar.session import file_signature, read_marker, shared_dir, write_marker
-from cabstar.sources.catalog import register_tables
+from cabstar.sources.catalog import register_all, registration_report
 
 
 class StageFailed(RuntimeError):
@@ -50,10 +50,15 @@ def _run_stage(name: str, fn, *args):
         raise StageFailed(name, exc) from exc
 
 
-def load_star(spark: SparkSession, layout: StarLayout, database: str) -> DataFrame:
-    """Register the eight written star tables in ``database``."""
+def register_star(spark: SparkSession, layout: StarLayout, database: str) -> dict[str, str | None]:
+    """Register the eight written star tables in ``database``; errors by table."""
     paths = {name: layout.table(name) for name in STAR_TABLES}
-    return register_tables(spark, database, paths, location=f"{layout.root}/catalog/{database}.db")
+    return register_all(spark, database, paths, location=f"{layout.root}/catalog/{database}.db")
+
+
+def load_star(spark: SparkSession, layout: StarLayout, database: str) -> DataFrame:
+    """Register the eight written star tables; row and column counts per table."""
+    return registration_report(spark, database, register_star(spark, layout, database))
 
 
 def etl_pipeline(spark: SparkSession, raw: DataFrame, root: str, database: str) -> EtlResult:
@@ -61,12 +66,12 @@ def etl_pipeline(spark: SparkSession, raw: DataFrame, root: str, database: str)
     layout = StarLayout(root.rstrip("/"))
     extracted = _run_stage("extract", extract_trips, spark, raw, layout.staged)
     _run_stage("transform", transform_trips, spark, layout.staged, layout)
-    registration = _run_stage("load", load_star, spark, layout, database)
-    registration = registration.cache()
-    failed = registration.where(F.col("error").isNotNull()).select("table_name", "error").collect()
+    errors = _run_stage("load", register_star, spark, layout, database)
+    failed = {name: error for name, error in errors.items() if error is not None}
     if failed:
         raise StageFailed("load", RuntimeError(
-            "; ".join(f"{r.table_name}: {r.error}" for r in failed)))
+            "; ".join(f"{name}: {error}" for name, error in failed.items())))
+    registration = registration_report(spark, database, errors)
     return EtlResult(TripStar(spark, layout, database), extracted, registration)
 
 
@@ -102,7 +107,7 @@ def prepare_star(spark: SparkSession, raw_path: str, database: str | None = None
         etl_pipeline(spark, raw, root, database)
         write_marker(spark, marker, signature)
     else:
-        load_star(spark, layout, database)
+        register_star(spark, layout, database)
     star = TripStar(spark, layout, database)
     _prepared[cache_key] = star
     return star

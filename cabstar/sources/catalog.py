@@ -63,12 +63,42 @@ def register_table(spark: SparkSession, database: str, name: str, path: str,
     spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", **options)
 
 
-def _count_rows(spark: SparkSession, full_names: Sequence[tuple[str, str]]) -> DataFrame:
-    """Row counts of several tables as one plan; Parquet answers counts from
-    file footers, so no column data is read."""
-    parts = [spark.table(full).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(label).alias("table_name"), "row_count")
-             for label, full in full_names]
+def register_all(spark: SparkSession, database: str, paths: dict[str, str],
+                 location: str | None = None) -> dict[str, str | None]:
+    """Register each named folder as a table in ``database`` (created if
+    missing). Returns each table's error text, or None when it registered; a
+    failing table does not stop the others."""
+    create_database(spark, database, location)
+    errors: dict[str, str | None] = {}
+    for name, path in paths.items():
+        try:
+            register_table(spark, database, name, path)
+            errors[name] = None
+        except Exception as exc:  # reported per table, the load goes on
+            errors[name] = f"{type(exc).__name__}: {exc}"[:2000]
+    return errors
+
+
+def registration_report(spark: SparkSession, database: str,
+                        errors: dict[str, str | None]) -> DataFrame:
+    """table_name, row_count, column_count and error for each table, in order.
+
+    One union of per-table counts; Parquet answers a count from file footers,
+    so no column data is read.
+    """
+    parts = []
+    for name, error in errors.items():
+        if error is None:
+            table = spark.table(f"{_quote(database)}.{_quote(name)}")
+            part = table.agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(name).alias("table_name"), "row_count",
+                F.lit(len(table.columns)).alias("column_count"),
+                F.lit(None).cast("string").alias("error"))
+        else:
+            part = spark.createDataFrame([(name, None, None, error)], REGISTRATION_SCHEMA)
+        parts.append(part.select(
+            F.col("table_name"), F.col("row_count").cast("bigint"),
+            F.col("column_count").cast("int"), F.col("error")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -82,30 +112,7 @@ def register_tables(spark: SparkSession, database: str, paths: dict[str, str],
     One failing table does not stop the others: its row carries NULL counts and
     the error text.
     """
-    create_database(spark, database, location)
-    ok, failed = [], []
-    for name, path in paths.items():
-        try:
-            register_table(spark, database, name, path)
-            columns = len(spark.table(f"{database}.{name}").columns)
-            ok.append((name, columns))
-        except Exception as exc:  # reported per table, the load goes on
-            failed.append((name, f"{type(exc).__name__}: {exc}"[:2000]))
-    order = {name: i for i, name in enumerate(paths)}
-    result = None
-    if ok:
-        counts = _count_rows(spark, [(n, f"{database}.{n}") for n, _ in ok])
-        shape = spark.createDataFrame([(n, c) for n, c in ok], "table_name string, column_count int")
-        result = counts.join(shape, "table_name").select(
-            "table_name", "row_count", "column_count", F.lit(None).cast("string").alias("error"))
-    if failed:
-        errors = spark.createDataFrame(
-            [(n, None, None, e) for n, e in failed], REGISTRATION_SCHEMA)
-        result = errors if result is None else result.unionByName(errors)
-    ordering = F.create_map(*[x for n, i in order.items() for x in (F.lit(n), F.lit(i))])
-    return result.orderBy(F.element_at(ordering, F.col("table_name"))).select(
-        F.col("table_name"), F.col("row_count").cast("bigint"),
-        F.col("column_count").cast("int"), F.col("error"))
+    return registration_report(spark, database, register_all(spark, database, paths, location))
 
 
 def discover_tables(spark: SparkSession, root: str, database: str,
