@@ -9,7 +9,7 @@ count more than once and a score can fall below zero.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -56,13 +56,13 @@ class QualityCheckFailed(RuntimeError):
     """The quality report's overall status is FAIL."""
 
 
-def _check_row(name: str, kind: str, score: Column, passed: Column,
-               details: dict[str, Column]) -> list[Column]:
+def _check_struct(name: str, kind: str, score: Column, passed: Column,
+                  details: dict[str, Column]) -> Column:
     detail_map = F.create_map(*[x for k, v in details.items()
                                 for x in (F.lit(k), v.cast("string"))])
-    return [F.lit(name).alias("check"), F.lit(kind).alias("type"),
-            F.when(passed, PASS).otherwise(FAIL).alias("status"),
-            score.cast("double").alias("score"), detail_map.alias("details")]
+    return F.struct(F.lit(name).alias("check"), F.lit(kind).alias("type"),
+                    F.when(passed, PASS).otherwise(FAIL).alias("status"),
+                    score.cast("double").alias("score"), detail_map.alias("details"))
 
 
 def _share_score(rows: Column, bad: Column) -> Column:
@@ -70,46 +70,90 @@ def _share_score(rows: Column, bad: Column) -> Column:
     return F.when(rows > 0, (rows - bad) * F.lit(100.0) / rows).otherwise(F.lit(0.0))
 
 
-def completeness(df: DataFrame, cols: Sequence[str], name: str,
-                 min_score: float = 95.0) -> DataFrame:
-    """Completeness: rows minus NULL cells in ``cols``, as a share of rows."""
-    g = df.agg(F.count(F.lit(1)).alias("rows"),
-               *[F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(cols)])
-    nulls = sum((F.col(f"null_{i}") for i in range(len(cols))), F.lit(0))
-    score = _share_score(F.col("rows"), nulls)
-    details = {"total_rows": F.col("rows"), "null_cells": nulls}
-    details.update({f"null_{c}": F.col(f"null_{i}") for i, c in enumerate(cols)})
-    return g.select(_check_row(name, "completeness", score, score >= min_score, details))
+@dataclass
+class Check:
+    """One scored check: the aggregates it needs, and how those aggregates
+    become its result row. Several checks over the same table share one scan."""
 
+    name: str
+    aggregates: list[Column]
+    row: Callable[[], Column]
 
-def uniqueness(df: DataFrame, key: str = "trip_id", name: str = "duplicate_detection",
-               max_pct: float = 1.0) -> DataFrame:
+
+def completeness_check(cols: Sequence[str], name: str, min_score: float = 95.0) -> Check:
+    """Completeness: rows minus NULL cells in ``cols``, as a share of rows."""
+    p = f"{name}__"
+    aggs = [F.count(F.lit(1)).alias(p + "rows")] + \
+        [F.count_if(F.col(c).isNull()).alias(f"{p}null_{i}") for i, c in enumerate(cols)]
+
+    def row() -> Column:
+        rows = F.col(p + "rows")
+        nulls = sum((F.col(f"{p}null_{i}") for i in range(len(cols))), F.lit(0))
+        score = _share_score(rows, nulls)
+        details = {"total_rows": rows, "null_cells": nulls}
+        details.update({f"null_{c}": F.col(f"{p}null_{i}") for i, c in enumerate(cols)})
+        return _check_struct(name, "completeness", score, score >= min_score, details)
+    return Check(name, aggs, row)
+
+
+def uniqueness_check(key: str = "trip_id", name: str = "duplicate_detection",
+                     max_pct: float = 1.0) -> Check:
     """Uniqueness: 100 − duplicate %, duplicates being rows minus distinct keys.
 
     Passes strictly below ``max_pct`` duplicates; an empty table scores 100.
     """
-    g = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(key)).alias("distinct"))
-    dup = F.col("rows") - F.col("distinct")
-    dup_pct = F.when(F.col("rows") > 0, dup * F.lit(100.0) / F.col("rows")).otherwise(F.lit(0.0))
-    return g.select(_check_row(name, "uniqueness", F.lit(100.0) - dup_pct, dup_pct < max_pct,
-                               {"total_rows": F.col("rows"), "distinct_keys": F.col("distinct"),
-                                "duplicates": dup}))
+    p = f"{name}__"
+    aggs = [F.count(F.lit(1)).alias(p + "rows"), F.count_distinct(F.col(key)).alias(p + "distinct")]
 
+    def row() -> Column:
+        rows, distinct = F.col(p + "rows"), F.col(p + "distinct")
+        dup = rows - distinct
+        dup_pct = F.when(rows > 0, dup * F.lit(100.0) / rows).otherwise(F.lit(0.0))
+        return _check_struct(name, "uniqueness", F.lit(100.0) - dup_pct, dup_pct < max_pct,
+                             {"total_rows": rows, "distinct_keys": distinct, "duplicates": dup})
+    return Check(name, aggs, row)
 
-def validation(df: DataFrame, rules: dict[str, Column], name: str,
-               min_score: float = 99.0) -> DataFrame:
+
+def validation_check(rules: dict[str, Column], name: str, min_score: float = 99.0,
+                     kind: str = "validation") -> Check:
     """Validation: rows minus rule violations, as a share of rows.
 
     Each violated rule counts once per row; NULL violates nothing.
     """
-    g = df.agg(F.count(F.lit(1)).alias("rows"),
-               *[F.count_if(F.coalesce(rule, F.lit(False))).alias(f"rule_{i}")
-                 for i, rule in enumerate(rules.values())])
-    bad = sum((F.col(f"rule_{i}") for i in range(len(rules))), F.lit(0))
-    score = _share_score(F.col("rows"), bad)
-    details = {"total_rows": F.col("rows"), "violations": bad}
-    details.update({label: F.col(f"rule_{i}") for i, label in enumerate(rules)})
-    return g.select(_check_row(name, "validation", score, score >= min_score, details))
+    p = f"{name}__"
+    aggs = [F.count(F.lit(1)).alias(p + "rows")] + \
+        [F.count_if(F.coalesce(rule, F.lit(False))).alias(f"{p}rule_{i}")
+         for i, rule in enumerate(rules.values())]
+
+    def row() -> Column:
+        rows = F.col(p + "rows")
+        bad = sum((F.col(f"{p}rule_{i}") for i in range(len(rules))), F.lit(0))
+        score = _share_score(rows, bad)
+        details = {"total_rows": rows, "violations": bad}
+        details.update({label: F.col(f"{p}rule_{i}") for i, label in enumerate(rules)})
+        return _check_struct(name, kind, score, score >= min_score, details)
+    return Check(name, aggs, row)
+
+
+def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Every check over ``df`` in one aggregation; one result row per check."""
+    g = df.agg(*[a for c in checks for a in c.aggregates])
+    return g.select(F.inline(F.array(*[c.row() for c in checks])))
+
+
+def completeness(df: DataFrame, cols: Sequence[str], name: str,
+                 min_score: float = 95.0) -> DataFrame:
+    return run_checks(df, [completeness_check(cols, name, min_score)])
+
+
+def uniqueness(df: DataFrame, key: str = "trip_id", name: str = "duplicate_detection",
+               max_pct: float = 1.0) -> DataFrame:
+    return run_checks(df, [uniqueness_check(key, name, max_pct)])
+
+
+def validation(df: DataFrame, rules: dict[str, Column], name: str,
+               min_score: float = 99.0) -> DataFrame:
+    return run_checks(df, [validation_check(rules, name, min_score)])
 
 
 def revenue_rules() -> dict[str, Column]:
@@ -131,25 +175,33 @@ def type_validity(raw: DataFrame, min_score: float = 99.0) -> DataFrame:
                 F.count_if(is_invalid_time_text("tpep_pickup_datetime")).alias("bad_pickup"),
                 F.count_if(is_invalid_time_text("tpep_dropoff_datetime")).alias("bad_dropoff"))
     score = _share_score(F.col("rows"), F.col("bad_pickup") + F.col("bad_dropoff"))
-    return g.select(_check_row("type_validation", "validation", score, score >= min_score,
-                               {"total_rows": F.col("rows"), "invalid_pickup": F.col("bad_pickup"),
-                                "invalid_dropoff": F.col("bad_dropoff")}))
+    row = _check_struct("type_validation", "validation", score, score >= min_score,
+                        {"total_rows": F.col("rows"), "invalid_pickup": F.col("bad_pickup"),
+                         "invalid_dropoff": F.col("bad_dropoff")})
+    return g.select(row.alias("r")).select("r.*")
+
+
+def _profile_aggregates() -> list[Column]:
+    return [F.count(F.lit(1)).alias("p__trips"),
+            money_sum("total_amount").alias("p__rev"), F.count("total_amount").alias("p__n"),
+            F.min("total_amount").alias("p__mn"), F.max("total_amount").alias("p__mx"),
+            money_sum("trip_distance").alias("p__dist"), F.count("trip_distance").alias("p__n_dist"),
+            money_sum("tip_amount").alias("p__tip"), F.count("tip_amount").alias("p__n_tip")]
+
+
+def _profile_columns() -> list[Column]:
+    return [F.col("p__trips").alias("total_trips"),
+            money_value(F.col("p__rev")).alias("total_revenue"),
+            money_mean(F.col("p__rev"), F.col("p__n")).alias("avg_revenue"),
+            round_value("p__mn").alias("min_revenue"), round_value("p__mx").alias("max_revenue"),
+            money_mean(F.col("p__dist"), F.col("p__n_dist")).alias("avg_distance"),
+            money_mean(F.col("p__tip"), F.col("p__n_tip")).alias("avg_tip")]
 
 
 def profile(wide: DataFrame) -> DataFrame:
     """Unscored revenue profile: trips, and rounded sum, mean, min, max of
     trip value, mean distance and mean tip."""
-    g = wide.agg(F.count(F.lit(1)).alias("total_trips"),
-                 money_sum("total_amount").alias("rev"), F.count("total_amount").alias("n"),
-                 F.min("total_amount").alias("mn"), F.max("total_amount").alias("mx"),
-                 money_sum("trip_distance").alias("dist"), F.count("trip_distance").alias("n_dist"),
-                 money_sum("tip_amount").alias("tip"), F.count("tip_amount").alias("n_tip"))
-    return g.select(
-        "total_trips", money_value(F.col("rev")).alias("total_revenue"),
-        money_mean(F.col("rev"), F.col("n")).alias("avg_revenue"),
-        round_value("mn").alias("min_revenue"), round_value("mx").alias("max_revenue"),
-        money_mean(F.col("dist"), F.col("n_dist")).alias("avg_distance"),
-        money_mean(F.col("tip"), F.col("n_tip")).alias("avg_tip"))
+    return wide.agg(*_profile_aggregates()).select(_profile_columns())
 
 
 def overall_status(score: Column) -> Column:
@@ -166,19 +218,37 @@ def overall_score(checks: DataFrame) -> DataFrame:
                     F.coalesce(overall_status(F.col("overall_score")), F.lit(FAIL)).alias("status"))
 
 
+CHECK_ORDER = ["fact_table_nulls", "datetime_dim_nulls", "duplicate_detection",
+               "revenue_validation", "distance_validation"]
+
+
+def _star_check_specs() -> tuple[list[Check], list[Check], list[Check], list[Check]]:
+    """The checks grouped by the pass that computes them.
+
+    The distinct-key count gets a pass of its own: only trip_id is shuffled
+    there, while the other fact checks fold in map-side partial aggregation
+    without any shuffle. Sharing one aggregation would shuffle every trip id
+    together with all the other partial counters.
+    """
+    fact_checks = [completeness_check(["trip_id", "total_amount", "fare_amount"], "fact_table_nulls"),
+                   validation_check(revenue_rules(), "revenue_validation")]
+    key_checks = [uniqueness_check("trip_id")]
+    dt_checks = [completeness_check(["datetime_id", "tpep_pickup_datetime"], "datetime_dim_nulls")]
+    wide_checks = [validation_check(distance_rules(), "distance_validation")]
+    return fact_checks, key_checks, dt_checks, wide_checks
+
+
+def _ordered(checks: DataFrame) -> DataFrame:
+    order = F.create_map(*[x for i, n in enumerate(CHECK_ORDER) for x in (F.lit(n), F.lit(i))])
+    return checks.withColumn("pos", F.element_at(order, F.col("check")))
+
+
 def star_checks(fact: DataFrame, datetime_dim: DataFrame, wide: DataFrame) -> DataFrame:
-    """The five checks of the star, in report order."""
-    checks = [
-        completeness(fact, ["trip_id", "total_amount", "fare_amount"], "fact_table_nulls"),
-        completeness(datetime_dim, ["datetime_id", "tpep_pickup_datetime"], "datetime_dim_nulls"),
-        uniqueness(fact, "trip_id"),
-        validation(fact, revenue_rules(), "revenue_validation"),
-        validation(wide, distance_rules(), "distance_validation"),
-    ]
-    out = checks[0].withColumn("pos", F.lit(0))
-    for i, check in enumerate(checks[1:], start=1):
-        out = out.unionByName(check.withColumn("pos", F.lit(i)))
-    return out
+    """The five checks of the star, one scan per table, with their report order."""
+    fact_checks, key_checks, dt_checks, wide_checks = _star_check_specs()
+    out = run_checks(fact, fact_checks).unionByName(run_checks(fact, key_checks)) \
+        .unionByName(run_checks(datetime_dim, dt_checks)).unionByName(run_checks(wide, wide_checks))
+    return _ordered(out)
 
 
 @dataclass
@@ -199,16 +269,27 @@ def quality_report(spark: SparkSession, fact: DataFrame, datetime_dim: DataFrame
     overall FAIL raises :class:`QualityCheckFailed` after the report is saved.
     """
     now = now or datetime.now(timezone.utc)
-    checks = star_checks(fact, datetime_dim, wide).cache()
+    fact_checks, key_checks, dt_checks, wide_checks = _star_check_specs()
+    # One pass per group of checks; the one-row aggregates are cached so the
+    # checks, the score and the profile all read them without scanning again.
+    fact_g = fact.agg(*[a for c in fact_checks for a in c.aggregates]).cache()
+    key_g = fact.agg(*[a for c in key_checks for a in c.aggregates]).cache()
+    dt_g = datetime_dim.agg(*[a for c in dt_checks for a in c.aggregates]).cache()
+    wide_g = wide.agg(*[a for c in wide_checks for a in c.aggregates],
+                      *_profile_aggregates()).cache()
     try:
-        # Five one-row aggregates and two more one-row results: bounded by the
-        # number of checks, whatever the size of the tables.
+        def rows(g: DataFrame, checks: list[Check]) -> DataFrame:
+            return g.select(F.inline(F.array(*[c.row() for c in checks])))
+
+        checks = _ordered(rows(fact_g, fact_checks).unionByName(rows(key_g, key_checks))
+                          .unionByName(rows(dt_g, dt_checks)).unionByName(rows(wide_g, wide_checks)))
         check_rows = [r.asDict(recursive=True) for r in
                       checks.orderBy("pos").select(*CHECK_SCHEMA.fieldNames()).collect()]
         score_row = overall_score(checks).first()
+        profile_row = wide_g.select(_profile_columns()).first()
     finally:
-        checks.unpersist()
-    profile_row = profile(wide).first()
+        for g in (fact_g, key_g, dt_g, wide_g):
+            g.unpersist()
     row = {"timestamp": now.isoformat(), "checks": check_rows,
            "overall_score": score_row["overall_score"], "status": score_row["status"],
            "profile": profile_row.asDict()}
