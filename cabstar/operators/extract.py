@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from cabstar.functions.timeparse import parse_trip_time
 from cabstar.operators.keys import with_row_key
-from cabstar.schema import RAW_FIELDS, RAW_COLUMNS, STAGED_COLUMNS, TIME_COLUMNS
+from cabstar.schema import RAW_FIELDS, STAGED_COLUMNS, TIME_COLUMNS
 from cabstar.sources.files import parquet_sink
 
+log = logging.getLogger(__name__)
+
 
 def typed_raw(raw: DataFrame) -> DataFrame:
     """The 19 raw columns in file order with their typed-raw types.
@@ -75,8 +78,7 @@ def extract_trips(spark: SparkSession, raw: DataFrame, path: str) -> ExtractResu
     # Sorted by pickup time within each file (no extra shuffle), so scans
     # bounded in time can skip row groups.
     parquet_sink(staged.sortWithinPartitions("tpep_pickup_datetime"), path)
-    return ExtractResult(path, int(rows_in.get["n"]), int(rows_out.get["n"]))
-
-
-def raw_columns() -> list[str]:
-    return list(RAW_COLUMNS)
+    result = ExtractResult(path, int(rows_in.get["n"]), int(rows_out.get["n"]))
+    log.info("staged %d trips from %d raw rows (%d exact repeats removed) at %s",
+             result.staged_rows, result.raw_rows, result.duplicates_removed, path)
+    return result

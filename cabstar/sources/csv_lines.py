@@ -64,7 +64,7 @@ def ingest_csv_lines(lines: DataFrame) -> IngestResult:
     """Split CSV lines into typed trip rows and quarantined lines.
 
     The work is laid out in narrow steps (clean and split, type each field,
-    judge the line) so that every field is unquoted and typed once and the
+    check the line) so that every field is unquoted and typed once and the
     generated code stays small.
     """
     text = clean_line(F.col("line"))
