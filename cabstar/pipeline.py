@@ -8,6 +8,7 @@ raises and later stages do not start.
 from __future__ import annotations
 
 import hashlib
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,7 @@ def etl_pipeline(spark: SparkSession, raw: DataFrame, root: str, database: str)
 
 
 _BUILT_MARKER = "_STAR_BUILT"
+_prepare_lock = threading.Lock()
 
 
 def star_build_id(spark: SparkSession, layout: StarLayout) -> str | None:
@@ -97,8 +99,15 @@ def prepare_star(spark: SparkSession, raw_path: str, database: str | None = None
     root = f"{shared_dir(spark)}/trip-star-{digest}"
     database = database or f"trips_{digest[:8]}"
     cache_key = (spark.sparkContext.applicationId, root)
-    if cache_key in _prepared:
+    # Jobs may be started from several threads of one application; only one
+    # of them builds or registers a given star.
+    with _prepare_lock:
+        if cache_key not in _prepared:
+            _prepared[cache_key] = _build_or_reuse(spark, raw_path, root, database)
         return _prepared[cache_key]
+
+
+def _build_or_reuse(spark: SparkSession, raw_path: str, root: str, database: str) -> TripStar:
     signature = file_signature(spark, raw_path)
     marker = f"{root}/{_BUILT_MARKER}"
     layout = StarLayout(root)
@@ -108,9 +117,7 @@ def prepare_star(spark: SparkSession, raw_path: str, database: str | None = None
         write_marker(spark, marker, signature)
     else:
         register_star(spark, layout, database)
-    star = TripStar(spark, layout, database)
-    _prepared[cache_key] = star
-    return star
+    return TripStar(spark, layout, database)
 
 
 # Expected registration report: the star tables' row counts, their column
