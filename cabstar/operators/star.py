@@ -161,13 +161,27 @@ def key_trips(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Join staged trips to the stored dimensions on their natural keys.
 
     Plain equality is used, so a key with a NULL part matches nothing and its
-    foreign key is NULL, as are the dimension's columns in the result.
+    foreign key is NULL, as are the dimension's columns in the result. Trips
+    with such keys are spread over the join's partitions instead of meeting
+    in one; a heavily repeated complete key (a busy pickup point) is split by
+    adaptive execution's skew handling.
     """
     joined = staged
     for dim in DIMENSIONS:
         prefix = f"{dim.name}__"
         table = _prefixed(dims[dim.name], prefix)
+        # 0 for every dimension row, written as key * 0 so that the optimizer
+        # keeps it as a join key instead of folding it into a constant.
+        table = table.withColumn(prefix + "spread", F.col(prefix + dim.key) * F.lit(0))
+        complete = joined[dim.natural_key[0]].isNotNull()
+        for c in dim.natural_key[1:]:
+            complete = complete & joined[c].isNotNull()
+        # A key with a NULL part matches nothing, but would still hash every
+        # such trip to one partition; spreading them by trip_id keeps that
+        # partition from holding, say, every trip without a GPS fix.
+        spread = F.when(complete, F.lit(0).cast("long")).otherwise(joined["trip_id"])
         cond = [joined[c] == table[prefix + c] for c in dim.natural_key]
+        cond.append(spread == table[prefix + "spread"])
         joined = joined.join(table, cond, "left")
 
     def from_dim(dim_name: str, col: str) -> F.Column:

@@ -43,3 +43,17 @@ def test_windows_run_over_grouped_rows(spark, data_root):
     plan = _plan(analytics.daily_moving_average(wide))
     # the single-partition window sits above the daily aggregation
     assert plan.index("Window") < plan.index("HashAggregate")
+
+
+def test_trips_with_incomplete_keys_are_spread_in_shuffle_joins(spark, data_root):
+    from cabstar.operators import star as S
+    star = jobs.trip_star(spark, os.path.join(data_root, "sf0.001"))
+    dims = {d.name: star.table(d.name) for d in S.DIMENSIONS}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = _plan(S.key_trips(star.staged(), dims))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == 7
+    assert "ELSE trip_id" in plan
