@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,6 +94,25 @@ def ingest_csv_lines(lines: DataFrame) -> IngestResult:
     return IngestResult(rows, quarantine)
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """file_name, line_no (1-based) and line for every line of the text files
+    under ``path``.
+
+    Each file is read whole by one task and split into numbered lines, so line
+    numbers are exact. This suits files of bounded size, such as the monthly
+    trip extracts; many files are read in parallel.
+    """
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    pieces = files.select(F.col("_metadata.file_name").alias("file_name"),
+                          F.split(F.col("value"), "\n", -1).alias("pieces"))
+    numbered = pieces.select("file_name", F.size("pieces").alias("n"),
+                             F.posexplode("pieces").alias("pos", "line"))
+    # A file ending in a newline yields one empty piece after it; it is not a line.
+    trailing = (F.col("line") == "") & (F.col("pos") == F.col("n") - 1)
+    return numbered.where(~trailing).select(
+        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def write_ingest(result: IngestResult, rows_path: str, quarantine_path: str) -> None:
     """Write the typed rows and the quarantine as Parquet tables (overwriting)."""
     parquet_sink(result.rows, rows_path)

@@ -42,3 +42,22 @@ def test_ingest_rules(spark):
     assert bad[("b.csv", 2)].startswith("not a valid int in ratecodeid")
     # every non-blank, non-header line is accounted for once
     assert len(rows) + len(bad) == 11
+
+
+def test_csv_files_read_as_numbered_lines(spark, scratch):
+    import os
+    from cabstar.sources.csv_lines import read_csv_lines
+    os.makedirs(f"{scratch}/files")
+    # Made-up CSV files: one ends with a newline, one with CRLF and no final newline.
+    with open(f"{scratch}/files/a.csv", "w", newline="") as out:
+        out.write(CSV_HEADER + "\n" + GOOD + "\n\n" + GOOD + "\n")
+    with open(f"{scratch}/files/b.csv", "w", newline="") as out:
+        out.write(CSV_HEADER + "\r\n" + GOOD + "\r\n1,2")
+    lines = read_csv_lines(spark, f"{scratch}/files")
+    got = sorted((r.file_name, r.line_no) for r in lines.collect())
+    assert got == [("a.csv", 1), ("a.csv", 2), ("a.csv", 3), ("a.csv", 4),
+                   ("b.csv", 1), ("b.csv", 2), ("b.csv", 3)]
+    result = ingest_csv_lines(lines)
+    assert sorted((r.file_name, r.line_no) for r in result.rows.collect()) == \
+        [("a.csv", 2), ("a.csv", 4), ("b.csv", 2)]
+    assert [(r.file_name, r.line_no) for r in result.quarantine.collect()] == [("b.csv", 3)]

@@ -121,3 +121,16 @@ def test_staging_plan_is_one_shuffle_without_python(spark):
     raw = raw_frame(spark, [raw_trip()])
     plan = extract.stage_trips(raw)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_a_failed_stage_stops_the_run(spark, scratch):
+    import os
+
+    import pytest
+
+    from cabstar.pipeline import StageFailed
+    broken = raw_frame(spark, [raw_trip()]).drop("total_amount")
+    with pytest.raises(StageFailed) as failure:
+        etl_pipeline(spark, broken, scratch, "t_broken")
+    assert failure.value.stage == "extract"
+    assert not os.path.exists(f"{scratch}/star")
