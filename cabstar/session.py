@@ -26,6 +26,12 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings fixed when a session starts; the web UI stays off unless asked for.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+}
+
+
 def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 1024,
                            minimum: int = 8) -> int:
     """A starting shuffle partition count for ``input_bytes`` of input.
@@ -44,7 +50,7 @@ def build_session(master: str | None = None, app_name: str = "cabstar",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
+    for key, value in {**SESSION_DEFAULTS, **RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
