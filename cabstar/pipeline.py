@@ -12,7 +12,6 @@ import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabstar.operators.extract import ExtractResult, extract_trips
 from cabstar.operators.star import StarLayout, TripStar, transform_trips
