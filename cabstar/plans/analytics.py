@@ -17,6 +17,7 @@ from cabstar.functions.calendar import day_of, month_start, week_start
 from cabstar.functions.labels import weekday_name
 from cabstar.functions.numeric import (money_mean, money_percent, money_sum, money_value,
                                        percent, round_value)
+from cabstar.operators.quantiles import exact_percentiles
 from cabstar.plans.reports import ONE, timed_trips
 
 # Percentile rows reported for trip value: (label, fraction).
@@ -40,17 +41,17 @@ def whole_frame() -> Window:
 def revenue_statistics(trips: DataFrame) -> DataFrame:
     """Count, sum, mean, sample deviation, extremes, median and quartiles of trip value.
 
-    The exact percentile keeps one counter per distinct value (amounts are
-    cents, so the distinct values stay few) and merges partial counters from
-    every task; it never gathers the trips themselves.
+    The quartiles come from :func:`cabstar.operators.quantiles.exact_percentiles`,
+    which ranks the distinct values across the cluster, through a scalar
+    subquery.
     """
+    q = exact_percentiles(trips, "total_amount", [0.5, 0.25, 0.75]).scalar()
     g = trips.agg(
         F.count(ONE).alias("total_trips"),
         money_sum("total_amount").alias("rev"), F.count("total_amount").alias("n"),
         F.stddev_samp("total_amount").alias("sd"),
-        F.min("total_amount").alias("mn"), F.max("total_amount").alias("mx"),
-        F.percentile("total_amount", [0.5, 0.25, 0.75]).alias("q"))
-    return g.select(
+        F.min("total_amount").alias("mn"), F.max("total_amount").alias("mx"))
+    return g.withColumn("q", q).select(
         "total_trips",
         money_value(F.col("rev")).alias("total_revenue"),
         money_mean(F.col("rev"), F.col("n")).alias("mean_revenue"),
@@ -85,8 +86,8 @@ def _percentile_rows(values: F.Column) -> F.Column:
 def revenue_percentiles(trips: DataFrame) -> DataFrame:
     """Exact continuous percentiles P10..P99 of trip value, one row each."""
     fractions = [p for _, p in PERCENTILES]
-    g = trips.agg(F.percentile("total_amount", fractions).alias("v"))
-    return g.select(_percentile_rows(F.col("v")))
+    g = exact_percentiles(trips, "total_amount", fractions)
+    return g.select(_percentile_rows(F.col("values")))
 
 
 REVENUE_PERCENTILES_SQL = R.WIDE_TRIPS_CTE + "\n" + "\nUNION ALL\n".join(

@@ -34,3 +34,23 @@ def test_money_mean_matches_decimal_mean(spark, cents):
                 money_mean(F.col("s"), F.col("n")).alias("mean")).first()
     assert row.total == float(Decimal(sum(cents)) / 100)
     assert row.mean == _half_away(sum(cents), 100 * len(cents))
+
+
+def _brute_percentile(values, p):
+    ordered = sorted(values)
+    position = p * (len(ordered) - 1)
+    lower, upper = int(position // 1), -int(-position // 1)
+    if lower == upper:
+        return ordered[lower]
+    return (upper - position) * ordered[lower] + (position - lower) * ordered[upper]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.integers(-500, 500).map(lambda c: c / 4), min_size=1, max_size=80))
+def test_distributed_percentiles_match_a_sort(spark, values):
+    from cabstar.operators.quantiles import exact_percentiles
+    fractions = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 1.0]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double").repartition(5)
+    got = exact_percentiles(df, "x", fractions).first()["values"]
+    expected = [_brute_percentile(values, p) for p in fractions]
+    assert [round(g, 9) for g in got] == [round(e, 9) for e in expected]
