@@ -308,6 +308,7 @@ class TripStar:
         self.spark = spark
         self.layout = layout
         self.database = database
+        self._keyed: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.layout.table(name))
@@ -316,7 +317,10 @@ class TripStar:
         return self.spark.read.parquet(self.layout.staged)
 
     def keyed(self) -> DataFrame:
-        return self.spark.read.parquet(self.layout.keyed)
+        """The keyed trips; the file listing is read once per handle."""
+        if self._keyed is None:
+            self._keyed = self.spark.read.parquet(self.layout.keyed)
+        return self._keyed
 
     def fact(self) -> DataFrame:
         return self.table("fact_table")
