@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstar.operators import partitioned
 from cabstar.operators import star as star_ops
 from cabstar.operators.star import TripStar
-from cabstar.pipeline import etl_pipeline, load_star, prepare_star, star_build_id
+from cabstar.pipeline import etl_pipeline, load_star, prepare_star
 from cabstar.plans import analytics, dashboards, metrics, quality, reports
 from cabstar.schema import STAR_TABLES
 from cabstar.session import shared_dir
@@ -328,11 +328,10 @@ def trip_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_root(spark: SparkSession, data_dir: str, job: str) -> tuple[TripStar, str]:
-    """The star and a working folder tied to this build of it, so a rebuilt
+    """The star and a working folder inside its build folder, so a rebuilt
     star never meets state streamed against an older one."""
     star = trip_star(spark, data_dir)
-    build = hashlib.sha1((star_build_id(spark, star.layout) or "").encode("utf-8")).hexdigest()[:12]
-    return star, f"{star.layout.root}/{job}-{build}"
+    return star, f"{star.layout.root}/{job}"
 
 
 def _late_source(data_dir: str) -> str:

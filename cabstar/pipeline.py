@@ -8,7 +8,9 @@ raises and later stages do not start.
 from __future__ import annotations
 
 import hashlib
+import json
 import threading
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,24 +77,29 @@ def etl_pipeline(spark: SparkSession, raw: DataFrame, root: str, database: str)
     return EtlResult(TripStar(spark, layout, database), extracted, registration)
 
 
-_BUILT_MARKER = "_STAR_BUILT"
+_CURRENT_MARKER = "_CURRENT_BUILD"
 _prepare_lock = threading.Lock()
+_prepared: dict[tuple[str, str], TripStar] = {}
 
 
-def star_build_id(spark: SparkSession, layout: StarLayout) -> str | None:
-    """The input listing the star under ``layout`` was last built from."""
-    return read_marker(spark, f"{layout.root}/{_BUILT_MARKER}")
-_prepared: dict[tuple[str, str], TripStar] = {}
+def forget_prepared_stars() -> None:
+    """Forget which stars this process has prepared; the builds stay stored
+    and are found again through their markers."""
+    with _prepare_lock:
+        _prepared.clear()
 
 
 def prepare_star(spark: SparkSession, raw_path: str, database: str | None = None) -> TripStar:
     """The star for the raw trips at ``raw_path``, built once and reused.
 
-    The build lives in the shared working folder under a name derived from the
-    input's path, so reports over the same input read one build. A marker
-    holding the input's file listing (sizes and modification times) is written
-    last; a changed input or an unfinished build is rebuilt. The tables are
-    registered in this session's catalog each time a session first asks.
+    Builds live in the shared working folder under a name derived from the
+    input's path. Each build writes into a new folder of its own; only when it
+    has finished is a small marker written that names it together with the
+    input's signature (file names, sizes and modification times). Readers
+    follow the marker, so they never see a half-written star, a build that
+    stops part-way is simply not used, and a changed input gets a new build
+    while older builds stay readable. The tables are registered in this
+    session's catalog the first time a session asks.
     """
     digest = hashlib.sha1(raw_path.encode("utf-8")).hexdigest()[:16]
     root = f"{shared_dir(spark)}/trip-star-{digest}"
@@ -108,14 +115,19 @@ def prepare_star(spark: SparkSession, raw_path: str, database: str | None = None
 
 def _build_or_reuse(spark: SparkSession, raw_path: str, root: str, database: str) -> TripStar:
     signature = file_signature(spark, raw_path)
-    marker = f"{root}/{_BUILT_MARKER}"
-    layout = StarLayout(root)
-    if read_marker(spark, marker) != signature:
-        raw = spark.read.parquet(raw_path)
-        etl_pipeline(spark, raw, root, database)
-        write_marker(spark, marker, signature)
-    else:
-        register_star(spark, layout, database)
+    marker = f"{root}/{_CURRENT_MARKER}"
+    current = read_marker(spark, marker)
+    if current:
+        recorded = json.loads(current)
+        if recorded.get("signature") == signature:
+            layout = StarLayout(f"{root}/{recorded['build']}")
+            errors = register_star(spark, layout, database)
+            if not any(errors.values()):
+                return TripStar(spark, layout, database)
+    build = f"build-{uuid.uuid4().hex[:12]}"
+    layout = StarLayout(f"{root}/{build}")
+    etl_pipeline(spark, spark.read.parquet(raw_path), layout.root, database)
+    write_marker(spark, marker, json.dumps({"signature": signature, "build": build}))
     return TripStar(spark, layout, database)
 
 

@@ -134,3 +134,20 @@ def test_a_failed_stage_stops_the_run(spark, scratch):
         etl_pipeline(spark, broken, scratch, "t_broken")
     assert failure.value.stage == "extract"
     assert not os.path.exists(f"{scratch}/star")
+
+
+def test_prepared_star_is_reused_and_rebuilt_when_the_input_changes(spark, scratch):
+    from cabstar.pipeline import forget_prepared_stars, prepare_star
+    raw_dir = f"{scratch}/raw"
+    raw_frame(spark, [raw_trip(), raw_trip(total_amount=30.0)]).write.parquet(raw_dir)
+    first = prepare_star(spark, raw_dir, database="t_prepared")
+    forget_prepared_stars()
+    again = prepare_star(spark, raw_dir, database="t_prepared")
+    assert again.layout.root == first.layout.root
+    raw_frame(spark, [raw_trip(total_amount=40.0)]).write.mode("append").parquet(raw_dir)
+    forget_prepared_stars()
+    changed = prepare_star(spark, raw_dir, database="t_prepared")
+    assert changed.layout.root != first.layout.root
+    assert changed.fact().count() == 3
+    assert spark.read.parquet(first.layout.table("fact_table")).count() == 2
+    assert spark.table("t_prepared.fact_table").count() == 3
