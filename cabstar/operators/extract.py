@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cabstar.functions import reference_sql as R
 from cabstar.functions.timeparse import parse_trip_time
 from cabstar.operators.keys import with_row_key
 from cabstar.schema import RAW_FIELDS, STAGED_COLUMNS, TIME_COLUMNS
@@ -82,3 +83,7 @@ def extract_trips(spark: SparkSession, raw: DataFrame, path: str) -> ExtractResu
     log.info("staged %d trips from %d raw rows (%d exact repeats removed) at %s",
              result.staged_rows, result.raw_rows, result.duplicates_removed, path)
     return result
+
+
+# The staged trips without their free trip_id, as DuckDB computes them.
+STAGED_TRIPS_SQL = R.WIDE_TRIPS_CTE + "SELECT * FROM staged\n"

@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstar.functions import reference_sql as R
 from cabstar.functions.labels import payment_type_name, rate_code_name
 from cabstar.operators.keys import with_row_key
 from cabstar.schema import AMOUNT_COLUMNS, DIMENSION_COLUMNS, FACT_COLUMNS, WIDE_COLUMNS
@@ -333,3 +334,29 @@ class TripStar:
         wide = self.wide()
         wide.createOrReplaceTempView(name)
         return wide
+
+
+# The wide trip rows without their free trip_id, as DuckDB computes them.
+WIDE_TRIPS_SQL = R.WIDE_TRIPS_CTE + "SELECT * FROM wide\n"
+
+# Pickup hours present among the staged trips (NULL for an unparsed pickup).
+PICKUP_HOURS_SQL = R.WIDE_TRIPS_CTE + \
+    "SELECT DISTINCT CAST(hour(tpep_pickup_datetime) AS INT) AS pick_hour FROM staged\n"
+
+
+def _distance_buckets_sql() -> str:
+    whens = " ".join(
+        f"WHEN trip_distance >= {lower}" + ("" if upper is None else f" AND trip_distance < {upper}")
+        + f" THEN '{label}'" for label, lower, upper in DISTANCE_BUCKETS)
+    rows = ", ".join(f"('{label}', {lower}, {'NULL' if upper is None else upper})"
+                     for label, lower, upper in DISTANCE_BUCKETS)
+    return R.WIDE_TRIPS_CTE + f""",
+present AS (SELECT DISTINCT CASE {whens} END AS label FROM staged),
+edges(label, lower, upper) AS (VALUES {rows})
+SELECT e.label, CAST(e.lower AS DOUBLE) AS lower, CAST(e.upper AS DOUBLE) AS upper
+FROM edges e JOIN present p ON e.label = p.label
+"""
+
+
+# Distance buckets holding at least one staged trip, without their free keys.
+DISTANCE_BUCKETS_SQL = _distance_buckets_sql()

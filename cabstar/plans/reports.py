@@ -177,6 +177,13 @@ JOIN `{database}`.payment_type_dim p ON f.payment_type_id = p.payment_type_id
 """
 
 
+# The ad-hoc listing without its free trip_id: trips with both times and a payment code.
+TRIP_HOUR_PAYMENT_SQL = R.WIDE_TRIPS_CTE + """
+SELECT CAST(hour(tpep_pickup_datetime) AS INT) AS pick_hour, payment_type_name, total_amount
+FROM wide WHERE tpep_pickup_datetime IS NOT NULL AND payment_type_name IS NOT NULL
+"""
+
+
 def preview_table(df: DataFrame, key: str, n: int = 10) -> DataFrame:
     """The ``n`` rows with the smallest ``key``, in key order, so it repeats.
 
