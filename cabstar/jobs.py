@@ -32,177 +32,219 @@ def trip_star(spark: SparkSession, data_dir: str) -> TripStar:
 
 
 def wide_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per trip with natural keys and labels, from the star."""
     return trip_star(spark, data_dir).wide()
 
 
 def trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of trips in the fact table."""
     return reports.trip_count(trip_star(spark, data_dir).fact())
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each of the eight registered star tables."""
     star = trip_star(spark, data_dir)
     return reports.table_row_counts(spark, star.database)
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per pickup year and month."""
     return reports.revenue_by_month(wide_trips(spark, data_dir))
 
 
 def revenue_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean trip value per payment label."""
     return reports.revenue_by_payment_type(wide_trips(spark, data_dir))
 
 
 def revenue_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per pickup hour of day."""
     return reports.revenue_by_hour(wide_trips(spark, data_dir))
 
 
 def passenger_trip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean distance, value and tip per passenger count."""
     return reports.passenger_trip_stats(wide_trips(spark, data_dir))
 
 
 def preview_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten fact rows with the smallest trip_id."""
     return reports.preview_table(trip_star(spark, data_dir).fact(), "trip_id", 10)
 
 
 def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip count and unrounded total, mean, min and max trip value."""
     return reports.revenue_summary(trip_star(spark, data_dir).wide())
 
 
 # Advanced analytics ---------------------------------------------------------
 
 def revenue_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, sum, mean, deviation, extremes, median and quartiles of trip value."""
     return analytics.revenue_statistics(wide_trips(spark, data_dir))
 
 
 def revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact percentiles P10 to P99 of trip value."""
     return analytics.revenue_percentiles(wide_trips(spark, data_dir))
 
 
 def approx_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles P10 to P99 of trip value from a fixed-memory sketch."""
     return analytics.approx_revenue_percentiles(wide_trips(spark, data_dir))
 
 
 def daily_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with trailing 7-row and 30-row means."""
     return analytics.daily_moving_average(wide_trips(spark, data_dir))
 
 
 def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly revenue with week-over-week growth."""
     return analytics.weekly_growth(wide_trips(spark, data_dir))
 
 
 def payment_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per payment label and pickup month."""
     return analytics.payment_cohorts(wide_trips(spark, data_dir))
 
 
 def revenue_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations of distance, passengers, value and tip."""
     return analytics.correlations(wide_trips(spark, data_dir))
 
 
 def revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips beyond three standard deviations of value, highest first."""
     return analytics.revenue_outliers(wide_trips(spark, data_dir))
 
 
 def revenue_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and share per value segment."""
     return analytics.revenue_segments(wide_trips(spark, data_dir))
 
 
 def payment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment labels compared by value, tips and share of trips."""
     return analytics.payment_comparison(wide_trips(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five headline figures as text."""
     return analytics.kpi_summary(wide_trips(spark, data_dir))
 
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and share per pickup hour, busiest first."""
     return analytics.peak_hours(wide_trips(spark, data_dir))
 
 
 def weekday_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean value per weekday."""
     return analytics.weekday_patterns(wide_trips(spark, data_dir))
 
 
 def top_rate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate-code labels ranked by revenue, ties kept."""
     return analytics.top_rate_codes(wide_trips(spark, data_dir))
 
 
 # Business metrics -----------------------------------------------------------
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily KPI view (vw_daily_kpis)."""
     return metrics.publish_daily_kpis(wide_trips(spark, data_dir))
 
 
 def hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly KPI view (vw_hourly_kpis)."""
     return metrics.publish_hourly_kpis(wide_trips(spark, data_dir))
 
 
 def kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven headline KPIs with unit and direction."""
     return metrics.kpi_dashboard(wide_trips(spark, data_dir))
 
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest thirty days of revenue with daily and weekly growth."""
     return metrics.revenue_growth(wide_trips(spark, data_dir))
 
 
 def payment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue share per payment label."""
     return metrics.payment_revenue_share(wide_trips(spark, data_dir))
 
 
 def trip_volume_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest pickup hour and mean trips per hour."""
     return metrics.trip_volume_metrics(wide_trips(spark, data_dir))
 
 
 def distance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, total and longest trip distance."""
     return metrics.distance_metrics(wide_trips(spark, data_dir))
 
 
 def passenger_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and share of trips per passenger count."""
     return metrics.passenger_analysis(wide_trips(spark, data_dir))
 
 
 def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, tips and distance per pickup month."""
     return metrics.monthly_performance(wide_trips(spark, data_dir))
 
 
 def weekly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly trips and revenue against the previous week."""
     return metrics.weekly_performance(wide_trips(spark, data_dir))
 
 
 def revenue_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per mile as a ratio of sums and as a mean of ratios."""
     return metrics.revenue_per_mile(wide_trips(spark, data_dir))
 
 
 def tip_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips and share of trips tipped per payment label."""
     return metrics.tip_efficiency(wide_trips(spark, data_dir))
 
 
 # Dashboard datasets ---------------------------------------------------------
 
 def analytics_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One denormalised row per trip, also as the view tbl_analytics."""
     return trip_star(spark, data_dir).register_wide_view()
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard cards: total revenue, trips and mean value."""
     return dashboards.headline_kpis(wide_trips(spark, data_dir))
 
 
 def hourly_trip_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per clock hour on a time axis."""
     return dashboards.hourly_trip_series(wide_trips(spark, data_dir))
 
 
 def distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips in ten equal-width distance bins."""
     return dashboards.distance_histogram(wide_trips(spark, data_dir))
 
 
 def revenue_by_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per rate-code label."""
     return dashboards.revenue_by_rate_code(wide_trips(spark, data_dir))
 
 
 def pickup_revenue_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per pickup point."""
     return dashboards.pickup_revenue_points(wide_trips(spark, data_dir))
 
 
 def dropoff_trip_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per drop-off point."""
     return dashboards.dropoff_trip_points(wide_trips(spark, data_dir))
 
 
@@ -212,14 +254,17 @@ def filter_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_calculated_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tip percentage and duration in seconds per trip."""
     return dashboards.trip_calculated_fields(wide_trips(spark, data_dir))
 
 
 def dispute_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of trips with payment labelled Dispute."""
     return dashboards.dispute_rate(wide_trips(spark, data_dir))
 
 
 def saved_filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI cards for every saved dashboard filter."""
     filters = read_table(spark, data_dir, "saved_filters")
     return dashboards.saved_filter_kpis(wide_trips(spark, data_dir), filters)
 
@@ -260,10 +305,12 @@ def trip_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of the tables in the trip database."""
     return catalog.list_tables(spark, trip_star(spark, data_dir).database)
 
 
 def describe_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, types and positions of the star tables."""
     return catalog.describe_tables(spark, trip_star(spark, data_dir).database, STAR_TABLES)
 
 
@@ -282,10 +329,12 @@ def trip_hour_payment_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pickup_hour_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension of pickup hours with surrogate keys."""
     return star_ops.pickup_hour_dim(trip_star(spark, data_dir).staged())
 
 
 def distance_bucket_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension of distance buckets with surrogate keys."""
     return star_ops.distance_bucket_dim(trip_star(spark, data_dir).staged())
 
 
@@ -298,6 +347,7 @@ def data_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_validity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of raw time texts that fail to parse, as a check."""
     return quality.type_validity(read_table(spark, data_dir, "taxi_trips"))
 
 
