@@ -26,9 +26,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstar.session import ensure_checkpoint_dir
+
 
 def _rank_ranges(values: DataFrame) -> DataFrame:
     """value, first_rank, last_rank (0-based, inclusive) for each distinct value."""
+    ensure_checkpoint_dir(values.sparkSession)
     counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
     ordered = counts.repartitionByRange("v").sortWithinPartitions("v").checkpoint(eager=True)
     with_part = ordered.withColumn("part", F.spark_partition_id())

@@ -65,12 +65,16 @@ def apply_runtime_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared working folder named by ``spark.checkpoint.dir``.
 
-    Raises if the session names none: intermediate tables must live on storage
-    every executor can reach.
+    Falls back to the context's checkpoint folder when the setting was made
+    with ``SparkContext.setCheckpointDir``. Raises if there is none:
+    intermediate tables must live on storage every executor can reach.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not path:
+        # set on the running context with SparkContext.setCheckpointDir
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -79,6 +83,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder if the context has no
+    checkpoint folder yet (the setting may have been made after start-up)."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """Hadoop FileSystem and Path objects for ``path`` (any Hadoop URI)."""
     jvm = spark.sparkContext._jvm
