@@ -151,3 +151,27 @@ def test_prepared_star_is_reused_and_rebuilt_when_the_input_changes(spark, scrat
     assert changed.fact().count() == 3
     assert spark.read.parquet(first.layout.table("fact_table")).count() == 2
     assert spark.table("t_prepared.fact_table").count() == 3
+
+
+def test_keys_hold_under_any_partitioning(spark, data_root, scratch):
+    import os
+
+    from cabstar.plans.quality import star_key_integrity
+    from cabstar.sources.files import read_table
+    raw = read_table(spark, os.path.join(data_root, "odd"), "taxi_trips")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    counts = []
+    try:
+        for parts in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            star = etl_pipeline(spark, raw.repartition(int(parts)), f"{scratch}/{parts}",
+                                f"t_parts_{parts}").star
+            dims = {d.name: star.table(d.name) for d in S.DIMENSIONS}
+            keys = {d.name: d.key for d in S.DIMENSIONS}
+            for row in star_key_integrity(star.fact(), dims, keys).collect():
+                assert row.rows == row.distinct_keys and row.null_keys == 0
+                assert row.dangling_keys == 0
+            counts.append(sorted((n, star.table(n).count()) for n in DIMENSION_COLUMNS))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert counts[0] == counts[1]
