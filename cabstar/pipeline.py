@@ -78,6 +78,9 @@ def etl_pipeline(spark: SparkSession, raw: DataFrame, root: str, database: str)
 
 
 _CURRENT_MARKER = "_CURRENT_BUILD"
+# Raised whenever the stored layout of a build changes, so that builds made by
+# other versions of this library are not reused.
+STAR_LAYOUT_VERSION = 1
 _prepare_lock = threading.Lock()
 _prepared: dict[tuple[str, str], TripStar] = {}
 
@@ -119,7 +122,8 @@ def _build_or_reuse(spark: SparkSession, raw_path: str, root: str, database: str
     current = read_marker(spark, marker)
     if current:
         recorded = json.loads(current)
-        if recorded.get("signature") == signature:
+        if recorded.get("signature") == signature and \
+                recorded.get("layout_version") == STAR_LAYOUT_VERSION:
             layout = StarLayout(f"{root}/{recorded['build']}")
             errors = register_star(spark, layout, database)
             if not any(errors.values()):
@@ -127,7 +131,8 @@ def _build_or_reuse(spark: SparkSession, raw_path: str, root: str, database: str
     build = f"build-{uuid.uuid4().hex[:12]}"
     layout = StarLayout(f"{root}/{build}")
     etl_pipeline(spark, spark.read.parquet(raw_path), layout.root, database)
-    write_marker(spark, marker, json.dumps({"signature": signature, "build": build}))
+    write_marker(spark, marker, json.dumps({"signature": signature, "build": build,
+                                            "layout_version": STAR_LAYOUT_VERSION}))
     return TripStar(spark, layout, database)
 
 
