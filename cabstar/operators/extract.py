@@ -53,6 +53,18 @@ def stage_trips(raw: DataFrame) -> DataFrame:
     return assign_trip_id(drop_duplicate_trips(parsed)).select(STAGED_COLUMNS)
 
 
+def _observed(observation: Observation, fallback: DataFrame) -> int:
+    """The row count an observation collected during a write.
+
+    An input without partitions runs no task and reports no metrics; its rows
+    are then counted directly (a cheap count of an empty input).
+    """
+    try:
+        return int(observation.get["n"])
+    except Exception:  # no metrics were reported for an input without partitions
+        return int(fallback.count())
+
+
 @dataclass(frozen=True)
 class ExtractResult:
     path: str
@@ -79,7 +91,7 @@ def extract_trips(spark: SparkSession, raw: DataFrame, path: str) -> ExtractResu
     # Sorted by pickup time within each file (no extra shuffle), so scans
     # bounded in time can skip row groups.
     parquet_sink(staged.sortWithinPartitions("tpep_pickup_datetime"), path)
-    result = ExtractResult(path, int(rows_in.get["n"]), int(rows_out.get["n"]))
+    result = ExtractResult(path, _observed(rows_in, typed), _observed(rows_out, spark.read.parquet(path)))
     log.info("staged %d trips from %d raw rows (%d exact repeats removed) at %s",
              result.staged_rows, result.raw_rows, result.duplicates_removed, path)
     return result

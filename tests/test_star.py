@@ -175,3 +175,14 @@ def test_keys_hold_under_any_partitioning(spark, data_root, scratch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert counts[0] == counts[1]
+
+
+def test_an_empty_input_builds_an_empty_star(spark, scratch):
+    from cabstar.plans import analytics, reports
+    from cabstar.schema import RAW_SCHEMA
+    result = etl_pipeline(spark, spark.createDataFrame([], RAW_SCHEMA), scratch, "t_empty")
+    assert result.extract.raw_rows == 0 and result.extract.staged_rows == 0
+    assert {r.row_count for r in result.row_counts().collect()} == {0}
+    wide = result.star.wide()
+    assert reports.revenue_by_payment_type(wide).count() == 0
+    assert analytics.revenue_statistics(wide).first().median_revenue is None
