@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +59,7 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
 class IngestResult:
     rows: DataFrame
     quarantine: DataFrame
+    checked: DataFrame
 
 
 def ingest_csv_lines(lines: DataFrame) -> IngestResult:
@@ -91,7 +93,7 @@ def ingest_csv_lines(lines: DataFrame) -> IngestResult:
     rows = checked.where(F.col("reason").isNull()).select("file_name", "line_no", *names)
     quarantine = checked.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "reason")
-    return IngestResult(rows, quarantine)
+    return IngestResult(rows, quarantine, checked)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -114,9 +116,18 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_ingest(result: IngestResult, rows_path: str, quarantine_path: str) -> None:
-    """Write the typed rows and the quarantine as Parquet tables (overwriting)."""
-    parquet_sink(result.rows, rows_path)
-    parquet_sink(result.quarantine, quarantine_path)
+    """Write the typed rows and the quarantine as Parquet tables (overwriting).
+
+    The checked lines are kept (memory, spilling to disk) while both tables
+    are written, so every line is split and typed once; a lost block is
+    recomputed from the lines.
+    """
+    result.checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parquet_sink(result.rows, rows_path)
+        parquet_sink(result.quarantine, quarantine_path)
+    finally:
+        result.checked.unpersist()
 
 
 def _duck_field(i: int, dtype: T.DataType) -> tuple[str, str]:
