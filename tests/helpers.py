@@ -27,7 +27,7 @@ def as_multiset(rows):
 
 
 def raw_trip(**values):
-    """A raw trip row (times as text) with ordinary values, overridden by ``values``."""
+    """A made-up raw trip row (times as text) with ordinary values, overridden by ``values``."""
     row = {
         "vendorid": 1, "tpep_pickup_datetime": "2024-01-03 10:00:00",
         "tpep_dropoff_datetime": "2024-01-03 10:20:00", "passenger_count": 1,

@@ -1,4 +1,4 @@
-"""Hand-made wide trip rows for report tests."""
+"""Made-up wide trip rows for report tests."""
 
 import datetime
 
@@ -24,7 +24,7 @@ _BASE = {
 
 
 def wide(spark, rows):
-    """Wide rows from dicts of overrides; trip_id is the position."""
+    """Made-up wide rows from dicts of overrides; trip_id is the position."""
     data = []
     for i, over in enumerate(rows):
         row = dict(_BASE, trip_id=i + 1)
