@@ -8,9 +8,8 @@ an executor. Nothing here falls back to a machine-local folder.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings the library relies on. AQE re-plans joins and aggregations from
 # runtime sizes, splits skewed join partitions and coalesces small shuffle
@@ -127,23 +126,22 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 
 def file_signature(spark: SparkSession, path: str) -> str:
-    """A digest of the name, length and modification time of every file under
-    ``path``, with the file count and total size.
+    """File count, total size, latest modification time and an order-free
+    digest of (name, size, time) over every file under ``path``.
 
     Used to tell whether an input changed since a derived table was built.
-    Only file metadata is listed; no data is read.
+    Spark lists the files (in parallel for large folder trees) and the digest
+    is a sum of per-file hashes, so nothing is looped over on the driver and no
+    file content is read.
     """
-    fs, jpath = hadoop_fs(spark, path)
-    parts = []
-    total = 0
-    files = fs.listFiles(jpath, True)
-    while files.hasNext():
-        status = files.next()
-        total += status.getLen()
-        parts.append(f"{status.getPath().toString()}:{status.getLen()}:"
-                     f"{status.getModificationTime()}")
-    digest = hashlib.sha256("|".join(sorted(parts)).encode("utf-8")).hexdigest()
-    return f"{len(parts)} files, {total} bytes, sha256 {digest}"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(path).select("path", "length", "modificationTime"))
+    row = files.agg(
+        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
+        F.max(F.unix_micros("modificationTime")).alias("latest"),
+        F.coalesce(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")),
+                   F.lit(0)).alias("digest")).first()
+    return f"{row.files} files, {row.bytes} bytes, latest {row.latest}, digest {row.digest}"
 
 
 def list_subfolders(spark: SparkSession, root: str) -> list[str]:
