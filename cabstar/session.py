@@ -129,11 +129,17 @@ def file_signature(spark: SparkSession, path: str) -> str:
     """File count, total size, latest modification time and an order-free
     digest of (name, size, time) over every file under ``path``.
 
-    Used to tell whether an input changed since a derived table was built.
-    Spark lists the files (in parallel for large folder trees) and the digest
-    is a sum of per-file hashes, so nothing is looped over on the driver and no
-    file content is read.
+    Used to tell whether an input changed since a derived table was built. A
+    single file needs one metadata call; for a folder, Spark lists the files
+    (in parallel for large folder trees) and the digest is a sum of per-file
+    hashes, so nothing is looped over on the driver and no file content is
+    read.
     """
+    fs, jpath = hadoop_fs(spark, path)
+    status = fs.getFileStatus(jpath)
+    if status.isFile():
+        return (f"1 files, {status.getLen()} bytes, latest {status.getModificationTime()}, "
+                f"file {status.getPath().toString()}")
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(path).select("path", "length", "modificationTime"))
     row = files.agg(
