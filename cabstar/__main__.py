@@ -21,12 +21,15 @@ from cabstar.sources.files import csv_export, parquet_sink
 
 
 def available_jobs() -> dict:
-    """Public functions of ``cabstar.jobs`` whose parameters are (spark, data_dir)."""
+    """Public functions of ``cabstar.jobs`` taking (spark, data_dir) and
+    returning a DataFrame."""
     found = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+        signature = inspect.signature(fn)
+        returns = str(signature.return_annotation)
+        if list(signature.parameters) == ["spark", "data_dir"] and returns.endswith("DataFrame"):
             found[name] = fn
     return found
 
