@@ -229,11 +229,14 @@ def revenue_outliers(trips: DataFrame, k: float = 3.0, n: int = 50) -> DataFrame
     stats = trips.agg(F.avg("total_amount").alias("m"), F.stddev_samp("total_amount").alias("s"))
     bounds = stats.select(F.struct((F.col("m") + F.lit(k) * F.col("s")).alias("hi"),
                                    (F.col("m") - F.lit(k) * F.col("s")).alias("lo"))).scalar()
+    # Bound once as a column, so the statistics are computed by one subquery.
+    with_bounds = trips.select("trip_id", "tpep_pickup_datetime", "trip_distance",
+                               "total_amount", bounds.alias("bounds"))
     total = F.col("total_amount")
-    kind = F.when(total > bounds["hi"], F.lit("High Outlier")) \
-        .when(total < bounds["lo"], F.lit("Low Outlier"))
-    out = trips.select("trip_id", "tpep_pickup_datetime", "trip_distance", "total_amount",
-                       kind.alias("outlier_type")).where(F.col("outlier_type").isNotNull())
+    kind = F.when(total > F.col("bounds.hi"), F.lit("High Outlier")) \
+        .when(total < F.col("bounds.lo"), F.lit("Low Outlier"))
+    out = with_bounds.select("trip_id", "tpep_pickup_datetime", "trip_distance", "total_amount",
+                             kind.alias("outlier_type")).where(F.col("outlier_type").isNotNull())
     return out.orderBy(F.col("total_amount").desc(), F.col("trip_id").asc()).limit(n)
 
 

@@ -58,7 +58,9 @@ def distance_histogram(trips: DataFrame, bins: int = 10) -> DataFrame:
     present = trips.where(d.isNotNull())
     stats = present.agg(F.min(d).alias("mn"), F.max(d).alias("mx"))
     edges = stats.select(F.struct("mn", ((F.col("mx") - F.col("mn")) / bins).alias("w"))).scalar()
-    mn, w = edges["mn"], edges["w"]
+    # Bound once as a column, so the edges are computed by one subquery.
+    present = present.select("trip_distance", edges.alias("edges"))
+    mn, w = F.col("edges.mn"), F.col("edges.w")
 
     def lower(i):
         return mn + (i - 1) * w
