@@ -6,9 +6,10 @@ hashed (order MinHash), so texts that share a hash are likely to agree in wordin
 in order. Such candidates are checked by aligning the two sequences inside a band, and
 linked texts form classes.
 
-A bucket of candidates may be large. It is first compared with one of its members, then
-with another, which joins most of it. Only texts still in different classes are then
-compared with each other, so no link is lost.
+A bucket of candidates may be large. It is first compared with its most typical member,
+the one that shares most of its hashes with others, as the source of many edited copies
+does, and then with one more, which joins most of it. Only texts still in different
+classes are then compared with each other, so no link is lost.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from cabstar.llm.common import saved
 from cabstar.sources.files import read_table
 
 SHINGLE_WORDS = 5
-ORDERINGS = 20
-SMALLEST = 5
+# At a similarity of 0.8, texts share a given hash with probability 0.8^7, and at least one of
+# the 32 with 0.9995; texts that only share a passage seldom do.
+ORDERINGS = 32
+SMALLEST = 7
 _WORD = re.compile(r"\w+")
 _ODD = np.random.default_rng(20).integers(1 << 62, size=ORDERINGS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -98,13 +101,14 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        nodes, found = [], []
+        nodes, lengths, found = [], [], []
         for node, text in zip(batch["node"], batch["text"]):
             sequence = shingles(text)
             if len(sequence):
                 nodes.append(node)
+                lengths.append(len(sequence))
                 found.append(order_sketches(sequence))
-        yield pd.DataFrame({"node": nodes, "sketches": found})
+        yield pd.DataFrame({"node": nodes, "length": lengths, "sketches": found})
 
 
 def linked_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -153,26 +157,31 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     keyed = docs.select(F.col(id_col).alias("doc_id"), F.unhex(F.md5(F.col(text_col))).alias("node"), F.col(text_col).alias("text"))
     copies = saved(keyed.select("doc_id", "node"), "text-keys")
     # A text is sketched wherever it occurs; copies then drop out by their key.
-    sketched = keyed.where("text IS NOT NULL").select("node", "text").mapInPandas(_sketch, "node binary, sketches array<long>")
-    buckets = saved(sketched.select("node", F.posexplode("sketches").alias("ordering", "sketch")).distinct(), "sketches")
+    sketched = keyed.where("text IS NOT NULL").select("node", "text").mapInPandas(_sketch, "node binary, length long, sketches array<long>")
+    buckets = saved(sketched.select("node", "length", F.posexplode("sketches").alias("ordering", "sketch")).distinct(), "sketches")
     shared = buckets.groupBy("ordering", "sketch").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    buckets = saved(buckets.join(shared.drop("texts"), ["ordering", "sketch"]), "buckets")
+    buckets = saved(buckets.join(shared, ["ordering", "sketch"]), "shared-sketches")
+    typical = buckets.groupBy("node").agg(F.sum("texts").alias("company"))
+    buckets = saved(buckets.drop("texts").join(typical, "node"), "buckets")
     candidates = buckets.select("node").distinct()
     texts = saved(keyed.join(candidates, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "candidate-texts")
 
     roots, links, tried = None, None, None
-    for compare_with in (F.min, F.max, None):
+    member = F.struct("company", "root", "node", "length")
+    for compare_with in (F.max(member), F.min(member), None):
         held = buckets.withColumn("root", F.col("node"))
         if roots is not None:
             held = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         mixed = held.groupBy("ordering", "sketch").agg(
             F.min("root").alias("low"), F.max("root").alias("high"),
-            *([compare_with(F.struct("root", "node")).alias("other")] if compare_with else [])).where("low <> high")
+            *([] if compare_with is None else [compare_with.alias("other")])).where("low <> high")
         open_rows = held.join(mixed.drop("low", "high"), ["ordering", "sketch"])
         if compare_with is None:
-            others = open_rows.select("ordering", "sketch", F.struct("root", "node").alias("other"))
+            others = open_rows.select("ordering", "sketch", member.alias("other"))
             open_rows = open_rows.join(others, ["ordering", "sketch"]).where(F.col("root") < F.col("other.root"))
-        pairs = open_rows.where(F.col("root") != F.col("other.root")).select(
+        # Texts whose lengths differ too much cannot align well enough.
+        comparable = F.least("length", "other.length") >= least * F.greatest("length", "other.length")
+        pairs = open_rows.where((F.col("root") != F.col("other.root")) & comparable).select(
             F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
         pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         tried = pairs if tried is None else tried.union(pairs)
