@@ -2,7 +2,7 @@
 
 A time text is accepted only in the exact form ``yyyy-MM-dd HH:mm:ss`` and only
 if it names a real calendar time; everything else (other layouts, ``24:00``,
-30 February, ``NaT``, padded text) becomes NULL. The result is a timestamp
+30 February, second 60, ``NaT``, padded text) becomes NULL. The result is a timestamp
 without time zone, built from its parts so the session zone plays no role.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
 
 
 def _part(text: Column, start: int, length: int) -> Column:

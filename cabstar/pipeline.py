@@ -82,7 +82,7 @@ _CURRENT_MARKER = "_CURRENT_BUILD"
 # other versions of this library are not reused.
 STAR_LAYOUT_VERSION = 1
 _prepare_lock = threading.Lock()
-_prepared: dict[tuple[str, str], TripStar] = {}
+_prepared: dict[tuple[str, str], tuple[str, TripStar]] = {}
 
 
 def forget_prepared_stars() -> None:
@@ -100,7 +100,8 @@ def prepare_star(spark: SparkSession, raw_path: str, database: str | None = None
     has finished is a small marker written that names it together with the
     input's signature (file names, sizes and modification times). Readers
     follow the marker, so they never see a half-written star, a build that
-    stops part-way is simply not used, and a changed input gets a new build
+    stops part-way is simply not used, and a changed input, which every call looks
+    for, gets a new build
     while older builds stay readable. The tables are registered in this
     session's catalog the first time a session asks.
     """
@@ -111,13 +112,15 @@ def prepare_star(spark: SparkSession, raw_path: str, database: str | None = None
     # Jobs may be started from several threads of one application; only one
     # of them builds or registers a given star.
     with _prepare_lock:
-        if cache_key not in _prepared:
-            _prepared[cache_key] = _build_or_reuse(spark, raw_path, root, database)
-        return _prepared[cache_key]
+        signature = file_signature(spark, raw_path)
+        known, star = _prepared.get(cache_key, (None, None))
+        if known != signature:
+            star = _build_or_reuse(spark, raw_path, signature, root, database)
+            _prepared[cache_key] = signature, star
+        return star
 
 
-def _build_or_reuse(spark: SparkSession, raw_path: str, root: str, database: str) -> TripStar:
-    signature = file_signature(spark, raw_path)
+def _build_or_reuse(spark: SparkSession, raw_path: str, signature: str, root: str, database: str) -> TripStar:
     marker = f"{root}/{_CURRENT_MARKER}"
     current = read_marker(spark, marker)
     if current:

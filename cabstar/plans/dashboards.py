@@ -196,17 +196,23 @@ SELECT CAST(count(*) AS BIGINT) AS trips,
 FROM wide
 """
 
-ANY_LABEL = "*"
+# No trimmed label is a space, so this stands for "all labels" only.
+ANY_LABEL = " "
+
+
+def _plain_label(label: F.Column) -> F.Column:
+    """The label in lower case without white space around it."""
+    return F.lower(F.regexp_replace(label, r"^\s+|\s+$", ""))
 
 
 def _label_keys(col: str) -> F.Column:
     """Each trip cell's normalised label plus the wildcard matching 'keep all'."""
-    return F.array(F.lower(F.trim(F.col(col))), F.lit(ANY_LABEL))
+    return F.array(_plain_label(F.col(col)), F.lit(ANY_LABEL))
 
 
 def _filter_label_keys(col: str) -> F.Column:
     """A filter's normalised labels, or the wildcard when its list is NULL or empty."""
-    labels = F.array_distinct(F.transform(F.col(col), lambda x: F.lower(F.trim(x))))
+    labels = F.array_distinct(F.transform(F.col(col), _plain_label))
     return F.when(F.coalesce(F.size(F.col(col)), F.lit(0)) > 0, labels) \
         .otherwise(F.array(F.lit(ANY_LABEL)))
 

@@ -106,6 +106,8 @@ def test_saved_filters_match_a_brute_force_pass(spark):
         (2, "empty lists", None, None, [], [], None, None, now),
         (3, "cash", None, None, [" CASH"], None, None, None, now),
         (4, "unmatched", None, None, ["Bitcoin"], None, None, None, now),
+        (10, "tabbed", None, None, ["\tCash\n"], None, None, None, now),
+        (11, "asterisk", None, None, ["*"], None, None, None, now),
         (5, "mixed", None, None, ["bitcoin", "credit CARD "], None, None, None, now),
         (6, "range", datetime.date(2024, 1, 2), datetime.date(2024, 1, 3), None, None, None, None, now),
         (7, "empty range", datetime.date(2024, 1, 3), datetime.date(2024, 1, 2), None, None, None, None, now),
@@ -118,3 +120,4 @@ def test_saved_filters_match_a_brute_force_pass(spark):
     expected = _brute_force([r.asDict() for r in trips.collect()], [r.asDict() for r in fdf.collect()])
     assert got == expected
     assert got[1][0] == 4 and got[4][0] == 0 and got[7][0] == 0
+    assert got[10][0] == 1 and got[11][0] == 0

@@ -41,13 +41,13 @@ def test_time_parsing_accepts_only_real_times_in_the_exact_form(spark):
     # Made-up time texts covering valid and invalid shapes.
     texts = ["2016-02-29 23:13:40", "2015-02-29 08:15:00", "2016-13-01 00:00:00",
              "0000-00-00 00:00:00", "24:00", "not recorded", "NaT", "2015/07/04 1:05 PM",
-             "2015-01-01 24:00:00", " 2015-01-01 01:00:00", "2015-01-01 01:00:00 ",
+             "2015-01-01 24:00:00", "2015-01-01 10:00:60", " 2015-01-01 01:00:00", "2015-01-01 01:00:00 ",
              "2015-1-01 01:00:00", "2015-01-01T01:00:00", "2015-01-01 01:00:00\n", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select(parse_trip_time("t").alias("p"), is_invalid_time_text("t").alias("bad")).collect()
     assert rows[0].p == datetime.datetime(2016, 2, 29, 23, 13, 40)
     assert all(r.p is None for r in rows[1:])
-    assert [r.bad for r in rows] == [False] + [True] * 13 + [False]
+    assert [r.bad for r in rows] == [False] + [True] * 14 + [False]
 
 
 def test_parsed_times_do_not_depend_on_the_session_zone(spark):

@@ -145,7 +145,6 @@ def test_prepared_star_is_reused_and_rebuilt_when_the_input_changes(spark, scrat
     again = prepare_star(spark, raw_dir, database="t_prepared")
     assert again.layout.root == first.layout.root
     raw_frame(spark, [raw_trip(total_amount=40.0)]).write.mode("append").parquet(raw_dir)
-    forget_prepared_stars()
     changed = prepare_star(spark, raw_dir, database="t_prepared")
     assert changed.layout.root != first.layout.root
     assert changed.fact().count() == 3
