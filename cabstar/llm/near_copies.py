@@ -8,19 +8,21 @@ linked texts form classes.
 
 A bucket of candidates may be large. It is first compared with its most typical member,
 the one that shares most of its hashes with others, as the source of many edited copies
-does, and then with one more, which joins most of it. Only texts still in different
-classes are then compared with each other, so no link is lost.
+does, and then with the most typical text that is still alone. That joins most of it. Texts
+of a bucket that are then still in different classes are compared if they share one of
+their rarest shingles, as all similar texts do, so no link is lost.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabstar.llm.common import saved
@@ -108,7 +110,8 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 nodes.append(node)
                 lengths.append(len(sequence))
                 found.append(order_sketches(sequence))
-        yield pd.DataFrame({"node": nodes, "length": lengths, "sketches": found})
+        if nodes:
+            yield pd.DataFrame({"node": nodes, "length": lengths, "sketches": found})
 
 
 def linked_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -128,6 +131,53 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
         verify, "a binary, b binary")
 
 
+def _shingle_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        sequences = [shingles(text).view(np.int64) for text in batch["text"]]
+        lengths = np.array([len(sequence) for sequence in sequences], dtype=np.int64)
+        texts = batch[["node", "root"]].assign(length=lengths)
+        yield texts.loc[texts.index.repeat(lengths)].assign(shingle=np.concatenate([np.zeros(0, np.int64), *sequences]))
+
+
+def pairs_by_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """The pairs (``a``, ``b``) of texts with different roots that may be similar enough.
+
+    Two similar texts have at least ``least / (1 + least)`` of their shingles in common. If
+    both list their shingles from the rarest on, the first common one stands so early in both
+    lists that as many can follow it. Only these beginnings of the lists are joined. How long
+    they are depends on the other text's length, so texts meet by bands of length.
+    """
+    share, band_width = least / (1 + least), math.log(1.05)
+
+    def band(length: Column) -> Column:
+        return F.floor(F.log(length) / band_width)
+
+    def last_place(length: Column, other_length: Column) -> Column:
+        return length + 1 - F.ceil(share * (length + other_length) - 1e-6)
+
+    rows = saved(texts.select("node", "root", "text").mapInPandas(
+        _shingle_rows, "node binary, root binary, length long, shingle long"), "shingles")
+    by_root = rows.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("uses"))
+    uses = by_root.groupBy("shingle").agg(F.sum("uses").alias("uses"), F.max_by("root", "uses").alias("main_root"),
+                                          F.count(F.lit(1)).alias("roots"))
+    rarest_first = Window.partitionBy("node").orderBy("uses", "shingle")
+    length = F.col("length")
+    early = saved(rows.join(uses, "shingle").withColumn("place", F.row_number().over(rarest_first))
+                  .where((F.col("place") <= last_place(length, least * length)) & (F.col("roots") > 1))
+                  .withColumn("band", band(length))
+                  .withColumn("other_band", F.explode(F.sequence(band(least * length), band(length / least))))
+                  .where(F.col("place") <= last_place(length, F.exp(F.col("other_band") * band_width)))
+                  .select("shingle", "band", "other_band", "node", "root", "main_root", "length", "place"), "rare-shingles")
+    # Of two texts with different roots, one at least is not of the shingle's main root.
+    one = early.where("root <> main_root").alias("one")
+    other = early.alias("other")
+    enough = (F.col("one.place") <= last_place(F.col("one.length"), F.col("other.length"))) & (
+        F.col("other.place") <= last_place(F.col("other.length"), F.col("one.length")))
+    met = one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.band") == F.col("other.other_band"))
+                   & (F.col("one.other_band") == F.col("other.band")) & (F.col("one.root") != F.col("other.root")) & enough)
+    return met.select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that it is linked to over any number of links.
 
@@ -167,22 +217,21 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     texts = saved(keyed.join(candidates, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "candidate-texts")
 
     roots, links, tried = None, None, None
-    member = F.struct("company", "root", "node", "length")
-    for compare_with in (F.max(member), F.min(member), None):
-        held = buckets.withColumn("root", F.col("node"))
-        if roots is not None:
-            held = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    for last in (False, False, True):
+        held = buckets.withColumn("root", F.lit(None).cast("binary")) if roots is None else buckets.join(roots, "node", "left")
+        # The most typical text, in the second round of those not linked yet.
+        member = F.struct(F.col("root").isNull().alias("alone"), "company", "node", "length", F.coalesce("root", "node").alias("root"))
+        held = held.withColumn("member", member).select("ordering", "sketch", "member")
         mixed = held.groupBy("ordering", "sketch").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"),
-            *([] if compare_with is None else [compare_with.alias("other")])).where("low <> high")
+            F.min("member.root").alias("low"), F.max("member.root").alias("high"), F.max("member").alias("other")).where("low <> high")
         open_rows = held.join(mixed.drop("low", "high"), ["ordering", "sketch"])
-        if compare_with is None:
-            others = open_rows.select("ordering", "sketch", member.alias("other"))
-            open_rows = open_rows.join(others, ["ordering", "sketch"]).where(F.col("root") < F.col("other.root"))
-        # Texts whose lengths differ too much cannot align well enough.
-        comparable = F.least("length", "other.length") >= least * F.greatest("length", "other.length")
-        pairs = open_rows.where((F.col("root") != F.col("other.root")) & comparable).select(
-            F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
+        if last:
+            pairs = pairs_by_rare_shingles(open_rows.select("member.node", "member.root").distinct().join(texts, "node"), least)
+        else:
+            # Texts whose lengths differ too much cannot align well enough.
+            comparable = F.least("member.length", "other.length") >= least * F.greatest("member.length", "other.length")
+            pairs = open_rows.where((F.col("member.root") != F.col("other.root")) & comparable).select(
+                F.least("member.node", "other.node").alias("a"), F.greatest("member.node", "other.node").alias("b")).distinct()
         pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         tried = pairs if tried is None else tried.union(pairs)
         found = saved(linked_pairs(pairs, texts, least), "near-pairs")
