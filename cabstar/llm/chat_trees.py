@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstar.llm.common import running_totals, saved, with_matches
+from cabstar.llm.common import running_totals, saved
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # Strings that chat templates and tokenizers treat as control marks.
@@ -54,7 +54,7 @@ def conversation_turns(turns: DataFrame) -> DataFrame:
     written = F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(TEXT), escaped(F.col("text")), F.lit(END))
     return (placed.withColumn("key", F.concat_ws(":", "depth", *digests))
             .withColumn("parent", F.lag("key").over(ordered))
-            .withColumn("written", written).withColumn("length", F.length("written").cast("long")))
+            .withColumn("written", written).withColumn("length", F.length("written").cast("long")).drop("text"))
 
 
 def chat_trees(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -113,7 +113,7 @@ def read_back(trees: DataFrame, paths: DataFrame) -> DataFrame:
     parts = F.split(F.substring("written", len(TURN) + 1, 1 << 30), r"<\|text\|>", 2)
     text = F.expr(f"substring(parts[1], 1, length(parts[1]) - {len(END)})")
     trained = F.expr("substring(written, int(loss_start) + 1, int(loss_end - loss_start))")
-    return with_matches(paths, trees, ["key"]).withColumn("parts", parts).select(
+    return paths.join(trees, "key").withColumn("parts", parts).select(
         "conv_id", "depth", unescaped(F.col("parts")[0]).alias("role"), unescaped(text).alias("text"),
         unescaped(trained).alias("trained"), F.length("written").cast("long").alias("length"))
 

@@ -18,10 +18,17 @@ from cabstar.llm.pieces import default_model, encode_texts
 from cabstar.sources.files import read_table
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which is equal for rows of equal id and text only; ids may be missing or repeated."""
+    return docs.withColumn("_row", F.struct("doc_id", F.md5("text").alias("digest")))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, by their text or by their host."""
-    kept = judge_documents(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    # A verdict follows from text and host, so one failing copy cannot be saved by another row's id.
+    keyed = docs.withColumn("_row", F.md5(F.concat_ws("\n", F.to_json(F.struct("doc_id", "source")), "text")))
+    kept = judge_documents(keyed, id_col="_row").where("kept").select(F.col("doc_id").alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,15 +38,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every class of near copies."""
-    first = near_copy_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the first document of every class of near copies, and one row of it."""
+    keyed = with_row_key(docs)
+    first = near_copy_classes(keyed, id_col="_row").where("doc_id = class_id").select(F.col("doc_id").alias("_row"))
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source meets its target weight."""
-    copies = mix_copies(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    keyed = with_row_key(docs)
+    # Repeated rows are sampled one by one; their copies add up.
+    copies = mix_copies(keyed, id_col="_row").groupBy(F.col("doc_id").alias("_row")).agg(F.sum("copies").alias("_copies"))
+    taken = keyed.dropDuplicates(["_row"]).join(copies.where("_copies > 0"), "_row")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
