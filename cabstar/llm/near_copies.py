@@ -10,7 +10,11 @@ A bucket of candidates may be large. It is first compared with its most typical
 the one that shares most of its hashes with others, as the source of many edited copies
 does, and then with the most typical text that is still alone. That joins most of it. Texts
 of a bucket that are then still in different classes are compared if they share one of
-their rarest shingles, as all similar texts do, so no link is lost.
+their rarest shingles, as all similar texts do, so no link within a bucket is lost.
+
+Texts of few shingles often share no hash, however similar they are. They are all compared by
+their rarest shingles, so every link of a short text is found. Longer texts have to share a
+bucket, which two that are just similar enough miss about once in a thousand times.
 """
 
 from __future__ import annotations
@@ -29,10 +33,16 @@ from cabstar.llm.common import saved
 from cabstar.sources.files import read_table
 
 SHINGLE_WORDS = 5
-# At a similarity of 0.8, texts share a given hash with probability 0.8^7, and at least one of
-# the 32 with 0.9995; texts that only share a passage seldom do.
+# At a similarity of 0.8, long texts share a given hash with probability 0.8^7, and at least one
+# of the 32 with 0.9995; texts of 50 shingles do with 0.9988. Texts that only share a passage
+# seldom do.
 ORDERINGS = 32
 SMALLEST = 7
+# Texts of fewer shingles do not depend on shared hashes.
+SHORT = 50
+# Short texts also meet by their smallest shingle in some orderings. That joins most of a crowd
+# of short copies before its texts are compared by rare shingles.
+SHORT_ORDERINGS = 8
 _WORD = re.compile(r"\w+")
 _ODD = np.random.default_rng(20).integers(1 << 62, size=ORDERINGS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -66,8 +76,11 @@ def shingles(text: str) -> np.ndarray:
     return rolled
 
 
-def order_sketches(sequence: np.ndarray) -> np.ndarray:
-    """One hash per ordering, of its smallest shingles in the order of the text."""
+def order_sketches(sequence: np.ndarray, short: bool = False) -> np.ndarray:
+    """One hash per ordering, of its smallest shingles in the order of the text.
+
+    A short text's smallest shingles in the first orderings follow.
+    """
     kept = min(SMALLEST, len(sequence))
     ranked = _mixed(sequence[None, :] * _ODD[:, None])
     smallest = np.argpartition(ranked, kept - 1, axis=1)[:, :kept]
@@ -75,6 +88,8 @@ def order_sketches(sequence: np.ndarray) -> np.ndarray:
     sketch = np.zeros(ORDERINGS, dtype=np.uint64)
     for i in range(kept):
         sketch = _mixed(sketch + in_order[:, i])
+    if short:
+        sketch = np.append(sketch, sequence[ranked[:SHORT_ORDERINGS].argmin(axis=1)])
     return sketch.view(np.int64)
 
 
@@ -86,7 +101,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """
     _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     total = len(a) + len(b)
-    band = total * (1 - least) / (1 + least)
+    band = total * (1 - least) / (1 + least) + 1e-6
     near = np.abs(in_a - in_b) <= band
     if near.sum() < least * (total - near.sum()) or not total:
         return 0.0
@@ -101,17 +116,22 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return aligned / (total - aligned)
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        nodes, lengths, found = [], [], []
-        for node, text in zip(batch["node"], batch["text"]):
-            sequence = shingles(text)
-            if len(sequence):
-                nodes.append(node)
-                lengths.append(len(sequence))
-                found.append(order_sketches(sequence))
-        if nodes:
-            yield pd.DataFrame({"node": nodes, "length": lengths, "sketches": found})
+def sketched_texts(texts: DataFrame, short: float) -> DataFrame:
+    """``node``, ``length`` in shingles and ``sketches`` of the texts with words; up to ``short`` shingles are a short text."""
+
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            nodes, lengths, found = [], [], []
+            for node, text in zip(batch["node"], batch["text"]):
+                sequence = shingles(text)
+                if len(sequence):
+                    nodes.append(node)
+                    lengths.append(len(sequence))
+                    found.append(order_sketches(sequence, len(sequence) <= short))
+            if nodes:
+                yield pd.DataFrame({"node": nodes, "length": lengths, "sketches": found})
+
+    return texts.mapInPandas(sketch, "node binary, length long, sketches array<long>")
 
 
 def linked_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -207,13 +227,16 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     keyed = docs.select(F.col(id_col).alias("doc_id"), F.unhex(F.md5(F.col(text_col))).alias("node"), F.col(text_col).alias("text"))
     copies = saved(keyed.select("doc_id", "node"), "text-keys")
     # A text is sketched wherever it occurs; copies then drop out by their key.
-    sketched = keyed.where("text IS NOT NULL").select("node", "text").mapInPandas(_sketch, "node binary, length long, sketches array<long>")
+    # Short texts and the longer ones that can match them.
+    short = SHORT / least
+    sketched = sketched_texts(keyed.where("text IS NOT NULL").select("node", "text"), short)
     buckets = saved(sketched.select("node", "length", F.posexplode("sketches").alias("ordering", "sketch")).distinct(), "sketches")
+    short_texts = saved(buckets.where((F.col("ordering") == 0) & (F.col("length") <= short)).select("node"), "short-texts")
     shared = buckets.groupBy("ordering", "sketch").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     buckets = saved(buckets.join(shared, ["ordering", "sketch"]), "shared-sketches")
     typical = buckets.groupBy("node").agg(F.sum("texts").alias("company"))
     buckets = saved(buckets.drop("texts").join(typical, "node"), "buckets")
-    candidates = buckets.select("node").distinct()
+    candidates = buckets.select("node").union(short_texts).distinct()
     texts = saved(keyed.join(candidates, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "candidate-texts")
 
     roots, links, tried = None, None, None
@@ -226,7 +249,9 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
             F.min("member.root").alias("low"), F.max("member.root").alias("high"), F.max("member").alias("other")).where("low <> high")
         open_rows = held.join(mixed.drop("low", "high"), ["ordering", "sketch"])
         if last:
-            pairs = pairs_by_rare_shingles(open_rows.select("member.node", "member.root").distinct().join(texts, "node"), least)
+            rest = short_texts.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+            rest = rest.union(open_rows.select("member.node", "member.root")).distinct()
+            pairs = pairs_by_rare_shingles(rest.join(texts, "node"), least)
         else:
             # Texts whose lengths differ too much cannot align well enough.
             comparable = F.least("member.length", "other.length") >= least * F.greatest("member.length", "other.length")

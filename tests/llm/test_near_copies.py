@@ -38,6 +38,29 @@ def test_matches_a_comparison_of_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == expected(docs, 0.8)
 
 
+def test_short_texts_that_differ_by_one_word(spark):
+    # Made-up texts of 6 to 20 words, each followed by its copy with a word more at the end or start.
+    texts = []
+    for length in range(6, 21):
+        for side in ("end", "start"):
+            words = [f"{side}{length}w{i}" for i in range(length)]
+            texts += [words, [*words, "more"] if side == "end" else ["more", *words]]
+    docs = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    found = near_copy_classes(spark.createDataFrame(docs, "doc_id long, text string"))
+    # From 8 words on, at least 4 of 5 shingles are common.
+    assert {r.doc_id: r.class_id for r in found.collect()} == {
+        i: i - 1 if i % 2 and len(texts[i]) > 8 else i for i in range(len(texts))}
+
+
+def test_crowds_of_short_texts_match_a_comparison_of_all_pairs(spark):
+    rng = random.Random(4)
+    # Made-up texts of 8 to 70 words with up to three edits.
+    originals = [[f"w{rng.randrange(5000)}" for _ in range(length)] for length in (8, 12, 20, 35, 50, 70)]
+    docs = list(enumerate(edited(rng, rng.choice(originals), rng.randrange(4)) for _ in range(200)))
+    found = near_copy_classes(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == expected(docs, 0.8)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(1, None, 1), (2, None, 2), (3, "", 3), (4, "", 4), (5, "...", 5), (6, "one", 6), (6, "one", 6), (7, "One!", 7)],
