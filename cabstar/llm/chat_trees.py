@@ -109,17 +109,24 @@ def chat_trees(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def read_back(trees: DataFrame, paths: DataFrame) -> DataFrame:
     """The conversations' turns from their trees: ``conv_id``, ``depth``, ``role``, ``text``,
-    ``trained`` (the text under the loss mask, else NULL) and ``length`` as written."""
+    ``trained`` (the text under the loss mask, else NULL), ``length`` as written, and the
+    turn's place: ``tree``, ``offset``, ``position`` and ``ancestors``."""
     parts = F.split(F.substring("written", len(TURN) + 1, 1 << 30), r"<\|text\|>", 2)
     text = F.expr(f"substring(parts[1], 1, length(parts[1]) - {len(END)})")
     trained = F.expr("substring(written, int(loss_start) + 1, int(loss_end - loss_start))")
     return paths.join(trees, "key").withColumn("parts", parts).select(
         "conv_id", "depth", unescaped(F.col("parts")[0]).alias("role"), unescaped(text).alias("text"),
-        unescaped(trained).alias("trained"), F.length("written").cast("long").alias("length"))
+        unescaped(trained).alias("trained"), F.length("written").cast("long").alias("length"),
+        "tree", "offset", "position", "ancestors")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Checksums per conversation of what :func:`read_back` returns, taken turn by turn."""
+    """Checksums per conversation of what :func:`read_back` returns, taken turn by turn.
+
+    ``placed_turns`` counts the turns whose tree is that of the first turn, whose position
+    follows the turns before and whose ancestors are exactly these turns. It is ``n_turns``
+    if the trees are right.
+    """
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, None
@@ -129,21 +136,32 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
                 if state is None or row.conv_id != current:
                     if state:
                         done.append(finish(current, state))
-                    current, state = row.conv_id, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                    current, state = row.conv_id, [0, hashlib.sha256(), 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                    tree, passed = row.tree, []
                 state[0] += 1
                 state[1].update(f"{row.role}\n{row.text}\n".encode())
                 if row.trained is not None:
                     state[2] += len(row.trained)
                     state[3].update(row.trained.encode())
+                state[5].update(f"{row.tree} {row.offset} {row.position} {row.ancestors}\n".encode())
+                before = ",".join(f"{start}-{end}" for start, end in passed)
+                state[6] += (row.tree, row.position, row.ancestors) == (tree, state[4], before)
                 state[4] += row.length
+                # Turns that follow each other in the tree are one stretch.
+                start = passed.pop()[0] if passed and passed[-1][1] == row.offset else row.offset
+                passed.append((start, row.offset + row.length))
             yield pd.DataFrame(done, columns=columns)
         if state:
             yield pd.DataFrame([finish(current, state)], columns=columns)
 
     def finish(conv_id, state) -> tuple:
-        return conv_id, state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4]
-
-    columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    in_order = turns.where("conv_id IS NOT NULL").repartition("conv_id").sortWithinPartitions("conv_id", "depth")
+        return (conv_id, state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4],
+                state[5].hexdigest(), state[6])
+
+    columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "places_sha256",
+               "placed_turns"]
+    stretches = F.expr("concat_ws(',', transform(ancestors, s -> concat(s.start, '-', s.end)))")
+    in_order = (turns.where("conv_id IS NOT NULL").withColumn("ancestors", stretches)
+                .repartition("conv_id").sortWithinPartitions("conv_id", "depth"))
     return in_order.mapInPandas(digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
-                                        "loss_sha256 string, formatted_chars long")
+                                        "loss_sha256 string, formatted_chars long, places_sha256 string, placed_turns long")

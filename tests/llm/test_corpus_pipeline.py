@@ -3,7 +3,7 @@
 import random
 
 import corpus_pipeline
-from cabstar.llm.chat_trees import chat_trees, read_back
+from cabstar.llm.chat_trees import chat_trees, conversation_digests, read_back
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_chars long"
 
@@ -61,3 +61,20 @@ def test_conversation_trees_give_every_turn_back(spark):
     written = {(r.tree, r.offset): r for r in trees.collect()}
     for row in written.values():
         assert sum(s.end - s.start for s in row.ancestors) == row.position
+
+
+def test_digests_cover_the_places_in_the_tree(spark):
+    # Made-up turns: four conversations that part at different depths, and one on its own.
+    turns = [(c, t, "user", text) for c, texts in enumerate(["abcd", "abce", "abf", "agh", "x"]) for t, text in enumerate(texts)]
+    trees, paths = chat_trees(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    digests = {r.conv_id: r for r in conversation_digests(read_back(trees, paths)).collect()}
+    assert {c: r.placed_turns for c, r in digests.items()} == {0: 4, 1: 4, 2: 3, 3: 3, 4: 1}
+    # Turns fill each tree without gaps or overlaps.
+    ends = {}
+    for row in trees.orderBy("tree", "offset").collect():
+        assert row.offset == ends.get(row.tree, 0)
+        ends[row.tree] = row.offset + len(row.written)
+    moved = trees.withColumn("offset", trees["offset"] + 1)
+    wrong = {r.conv_id: r for r in conversation_digests(read_back(moved, paths)).collect()}
+    assert all(wrong[c].places_sha256 != r.places_sha256 for c, r in digests.items())
+    assert {c: r.placed_turns for c, r in wrong.items()} == dict.fromkeys(range(5), 1)
