@@ -3,8 +3,8 @@
 Only phrases that occur often matter, but most word sequences of a corpus occur once. So
 hashed sequences are first summed up by Misra-Gries summaries, one per range of hashes. A
 summary of more counters than the occurrences in its range divided by the least count keeps
-every frequent sequence, in a hundredth of the memory for a least count of 100. Three rounds
-(words, pairs, longer sequences) each consider only sequences whose parts survived so far.
+every frequent sequence, and a few times more counters keep out most of the others. Three
+rounds (words, pairs, longer sequences) each consider only sequences whose parts survived so far.
 
 The survivors are marked in a bit map of fixed size, which every task gets. A further pass
 counts the marked sequences exactly, by their words. A bit shared by chance, or a rare
@@ -13,6 +13,7 @@ sequence that survived, only adds rows that this count drops.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,14 @@ MAP_BITS = 27
 # Text handled at once in a task, and the words of it hashed at once.
 CHUNK_CHARS = 4_000_000
 WORDS_AT_ONCE = 100_000
+# Hashes, and phrases, that a task adds up before it sends them on.
+HELD_HASHES = 4_000_000
+HELD_PHRASES = 500_000
+# Characters of text behind each range of hashes, and the most ranges, as powers of two.
+RANGE_CHARS = 26
+MOST_RANGES = 16
+# How much more counters a summary has than it needs to keep every frequent sequence.
+SPARE = 8
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # What each byte is: 0 part of a word, 1 a blank between words, 2 the end of a piece.
@@ -143,12 +152,13 @@ class FrequentHashes:
     """A Misra-Gries summary: counts of hashes, none too low by more than ``lost``.
 
     With more counters than the occurrences to come divided by ``least``, ``lost`` stays below
-    ``least``, so every hash that occurs ``least`` times or more survives. Summaries merge by
-    adding one's counts to the other.
+    ``least``, so every hash that occurs ``least`` times or more survives. With ``SPARE`` times as
+    many, only hashes that come near to ``least`` survive beside them. Summaries merge by adding
+    one's counts to the other.
     """
 
     def __init__(self, occurrences: int, least: int):
-        self.counters, self.least, self.lost = occurrences // least + 1, least, 0
+        self.counters, self.least, self.lost = SPARE * occurrences // least + 1, least, 0
         self.hashes, self.counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
         self.waiting_size = 0
@@ -178,35 +188,37 @@ class FrequentHashes:
         return self.hashes[self.counts + self.lost >= self.least]
 
 
-def frequent_marks(texts: DataFrame, least: int, marks: np.ndarray, shortest: int, longest: int) -> np.ndarray:
+def frequent_marks(texts: DataFrame, least: int, marks: np.ndarray, shortest: int, longest: int, range_bits: int) -> np.ndarray:
     """Add to the bit map ``marks`` all sequences of the given lengths that may occur ``least`` times.
 
     Shorter ones are marked already. Every task sends its counts by range of hashes; a range's
-    occurrences come first, so that its summary has enough counters from the start.
+    occurrences come first, so that its summary has enough counters from the start. Each range
+    owns a part of the bit map.
     """
-    context = texts.sparkSession.sparkContext
-    known = context.broadcast(marks)
-    # Each range of hashes owns a part of the bit map.
-    wanted = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2
-    range_bits = min(max(4, wanted.bit_length()), MAP_BITS - 3)
+    known = texts.sparkSession.sparkContext.broadcast(marks)
+
+    def by_range(found: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+        limits = np.arange(1, 1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits)
+        cuts = np.concatenate([[0], np.searchsorted(hashes, limits), [len(hashes)]])
+        filled = np.flatnonzero(np.diff(cuts))
+        parts = [slice(cuts[i], cuts[i + 1]) for i in filled]
+        yield pd.DataFrame({"range": filled, "occurrences": [int(counts[part].sum()) for part in parts],
+                            "hashes": None, "counts": None})
+        yield pd.DataFrame({"range": filled, "occurrences": 0, "hashes": [hashes[part].tobytes() for part in parts],
+                            "counts": [counts[part].astype(np.uint32).tobytes() for part in parts]})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[np.ndarray] = []
         for language, words in chunks(batches):
-            if not len(words):
-                continue
-            found = [rolled for length, _, rolled in sequences(
-                language, words, words.hashes(), longest, known.value, shortest - 1) if length >= shortest]
-            if not found:
-                continue
-            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-            limits = np.arange(1, 1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits)
-            cuts = np.concatenate([[0], np.searchsorted(hashes, limits), [len(hashes)]])
-            filled = np.flatnonzero(np.diff(cuts))
-            parts = [slice(cuts[i], cuts[i + 1]) for i in filled]
-            masses = [int(counts[part].sum()) for part in parts]
-            yield pd.DataFrame({"range": filled, "occurrences": masses, "hashes": None, "counts": None})
-            yield pd.DataFrame({"range": filled, "occurrences": 0, "hashes": [hashes[part].tobytes() for part in parts],
-                                "counts": [counts[part].astype(np.uint32).tobytes() for part in parts]})
+            if len(words):
+                held += [rolled for length, _, rolled in sequences(
+                    language, words, words.hashes(), longest, known.value, shortest - 1) if length >= shortest]
+            if sum(map(len, held)) > HELD_HASHES:
+                yield from by_range(held)
+                held = []
+        if held:
+            yield from by_range(held)
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, occurrences, summary = None, 0, None
@@ -232,10 +244,10 @@ def frequent_marks(texts: DataFrame, least: int, marks: np.ndarray, shortest: in
             yield marked()
 
     counted = texts.mapInPandas(count, "range int, occurrences long, hashes binary, counts binary")
-    by_range = counted.repartition("range").sortWithinPartitions("range", F.col("hashes").isNotNull())
+    dealt = counted.repartition("range").sortWithinPartitions("range", F.col("hashes").isNotNull())
     marks, width = marks.copy(), len(marks) >> range_bits
     # The parts together are the bit map, whose size is fixed.
-    for row in by_range.mapInPandas(summarise, "range int, marks binary").collect():
+    for row in dealt.mapInPandas(summarise, "range int, marks binary").collect():
         marks[row["range"] * width:(row["range"] + 1) * width] |= np.frombuffer(row["marks"], np.uint8)
     known.unpersist()
     return marks
@@ -244,29 +256,38 @@ def frequent_marks(texts: DataFrame, least: int, marks: np.ndarray, shortest: in
 def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``length`` in words and ``n`` of all sequences of up to five words that occur
     ``least`` times or more; the empty phrase counts all words of the language."""
+    characters = texts.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
+    range_bits = min(max(3, (characters >> RANGE_CHARS).bit_length()), MOST_RANGES)
     marks = np.zeros(1 << (MAP_BITS - 3), dtype=np.uint8)
     for shortest, longest in ((1, 1), (2, 2), (3, LONGEST)):
-        marks = frequent_marks(texts, least, marks, shortest, longest)
+        marks = frequent_marks(texts, least, marks, shortest, longest, range_bits)
     known = texts.sparkSession.sparkContext.broadcast(marks)
 
+    def rows(held: Counter) -> pd.DataFrame:
+        language, length, phrase = zip(*held)
+        return pd.DataFrame({"lang": language, "phrase": phrase, "length": length, "n": list(held.values())})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: Counter = Counter()
         for language, words in chunks(batches):
             if not len(words):
                 continue
+            held[language, 0, ""] += len(words)
             hashes = words.hashes()
             single = numbers = words.numbers(hashes)
-            yield pd.DataFrame({"lang": [language], "phrase": "", "length": 0, "n": len(words)})
             for length, at, _ in sequences(language, words, hashes, LONGEST, known.value, LONGEST):
-                if length > 1:
-                    # A sequence is told by the number of its beginning and by its last word.
-                    numbers = numbers[at] * np.int64(len(words)) + single[at + length - 1]
-                else:
-                    numbers = numbers[at]
+                # A sequence is told by the number of its beginning and by its last word.
+                numbers = numbers[at] * np.int64(len(words)) + single[at + length - 1]
                 _, example, number, n = np.unique(numbers, return_index=True, return_inverse=True, return_counts=True)
-                yield pd.DataFrame({"lang": language, "length": length, "n": n,
-                                    "phrase": [words.spelled(i, length).decode() for i in at[example]]})
+                for first, uses in zip(at[example].tolist(), n.tolist()):
+                    held[language, length, words.spelled(first, length).decode()] += uses
                 numbers = np.zeros(len(words), dtype=np.int64)
                 numbers[at] = number
+            if len(held) > HELD_PHRASES:
+                yield rows(held)
+                held.clear()
+        if held:
+            yield rows(held)
 
     counts = texts.mapInPandas(count, "lang string, phrase string, length int, n long")
     return counts.groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("length") == 0))
@@ -307,7 +328,8 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text_col: s
     free = phrases.join(covered, ["lang", "phrase"], "left").where("longer IS NULL OR longer < a").drop("longer")
 
     parts = counts.where("length > 0").select("lang", F.col("phrase").alias("part"), F.col("n").alias("uses"))
-    totals = counts.where("length = 0").select("lang", "n")
+    # Stored by itself, so that its size decides how it is joined.
+    totals = saved(counts.where("length = 0").select("lang", "n"), "language-words")
     cuts = free.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("length") - 1))).select(
         "lang", "phrase", "a", "k", _part(1, F.col("k")).alias("left"), _part(F.col("k") + 1, F.col("length")).alias("right"))
     known = (cuts.join(parts.withColumnsRenamed({"part": "left", "uses": "l"}), ["lang", "left"])
@@ -318,14 +340,17 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text_col: s
     lowest = scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r", "n")).alias("cut"))
     ranked = saved(lowest.select("lang", "phrase", "cut.*"), "phrase-scores")
 
-    # The best of some thousand phrases at a time meet in the last ranking.
+    # Only the best of each group of phrases stay, in ever fewer groups, so that no task ranks them all.
     order = [F.desc("score"), F.desc("a"), "phrase"]
-    groups = 1 + ranked.count() // (20 * top)
-    group = F.pmod(F.xxhash64("phrase"), F.lit(groups))
-    best = ranked.withColumn("place", F.row_number().over(Window.partitionBy("lang", group).orderBy(*order))).where(
-        F.col("place") <= top)
-    return best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(
-        F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    groups = ranked.count() // (20 * top)
+    while groups:
+        group = F.pmod(F.xxhash64("phrase"), F.lit(groups + 1))
+        place = F.row_number().over(Window.partitionBy("lang", group).orderBy(*order))
+        ranked = ranked.withColumn("place", place).where(F.col("place") <= top).drop("place")
+        groups //= 10
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")
+    return ranked.withColumn("rank", rank).where(F.col("rank") <= top).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

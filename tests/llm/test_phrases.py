@@ -72,7 +72,7 @@ def test_summaries_keep_every_frequent_hash():
         summary.add(*np.unique(part, return_counts=True))
         summary.merge()
         assert len(summary.hashes) <= summary.counters
-    assert {*range(50), 77} <= set(summary.survivors().tolist()) and len(summary.survivors()) < 5000
+    assert {*range(50), 77} <= set(summary.survivors().tolist()) and len(summary.survivors()) < 60
 
 
 def test_empty_table_and_very_long_text(spark, rows):
