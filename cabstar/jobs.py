@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstar.operators import partitioned
 from cabstar.operators import star as star_ops
 from cabstar.operators.star import TripStar
-from cabstar.pipeline import etl_pipeline, load_star, prepare_star
-from cabstar.plans import analytics, dashboards, metrics, quality, reports
+from cabstar.pipeline import etl_pipeline, joined_trips_table, load_star, prepare_star
+from cabstar.plans import analytics, dashboards, metrics, quality, reports, views
 from cabstar.schema import STAR_TABLES
 from cabstar.session import shared_dir
 from cabstar.sources import catalog, csv_lines, files
@@ -304,6 +304,14 @@ def trip_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl_pipeline(spark, raw, root, database).row_counts()
 
 
+def kpi_view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the wide trips and the daily and hourly KPIs as lasting views; rows and columns of each."""
+    star = trip_star(spark, data_dir)
+    database = f"{star.database}_views"
+    return views.publish_views(spark, joined_trips_table(star.database), database,
+                               location=f"{shared_dir(spark)}/catalog/{database}.db")
+
+
 def list_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names of the tables in the trip database."""
     return catalog.list_tables(spark, trip_star(spark, data_dir).database)

@@ -20,7 +20,7 @@ from cabstar.operators.star import StarLayout, TripStar, transform_trips
 from cabstar.plans.reports import TABLE_ROW_COUNTS_SQL
 from cabstar.schema import DIMENSION_COLUMNS, FACT_COLUMNS, STAR_TABLES
 from cabstar.session import file_signature, read_marker, shared_dir, write_marker
-from cabstar.sources.catalog import register_all, registration_report
+from cabstar.sources.catalog import create_database, register_all, register_table, registration_report
 
 
 class StageFailed(RuntimeError):
@@ -52,8 +52,22 @@ def _run_stage(name: str, fn, *args):
         raise StageFailed(name, exc) from exc
 
 
+def joined_trips_table(database: str) -> str:
+    """Catalog name of the joined trips that belong to the star in ``database``.
+
+    They lie in a database beside it, which leaves the star's own holding its eight tables.
+    """
+    return f"{database}_joined.trips_keyed"
+
+
 def register_star(spark: SparkSession, layout: StarLayout, database: str) -> dict[str, str | None]:
-    """Register the eight written star tables in ``database``; errors by table."""
+    """Register the eight written star tables in ``database``; errors by table.
+
+    The joined trips are registered beside them, for views that outlast this star build.
+    """
+    joined, table = joined_trips_table(database).split(".")
+    create_database(spark, joined, f"{layout.root}/catalog/{joined}.db")
+    register_table(spark, joined, table, layout.keyed)
     paths = {name: layout.table(name) for name in STAR_TABLES}
     return register_all(spark, database, paths, location=f"{layout.root}/catalog/{database}.db")
 

@@ -30,13 +30,13 @@ COLUMN_LISTING_SCHEMA = T.StructType([
 ])
 
 
-def _quote(name: str) -> str:
+def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create ``database`` if it is missing, storing its metadata at ``location``."""
-    stmt = f"CREATE DATABASE IF NOT EXISTS {_quote(database)}"
+    stmt = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
     if location:
         stmt += f" LOCATION '{location}'"
     spark.sql(stmt)
@@ -50,7 +50,7 @@ def register_table(spark: SparkSession, database: str, name: str, path: str,
     different folder is replaced by a registration over ``path``. Files are
     never touched.
     """
-    full = f"{_quote(database)}.{_quote(name)}"
+    full = f"{quoted(database)}.{quoted(name)}"
     if spark.catalog.tableExists(f"{database}.{name}"):
         current = spark.sql(f"DESCRIBE TABLE EXTENDED {full}") \
             .where(F.col("col_name") == "Location").select("data_type").first()
@@ -89,7 +89,7 @@ def registration_report(spark: SparkSession, database: str,
     parts = []
     for name, error in errors.items():
         if error is None:
-            table = spark.table(f"{_quote(database)}.{_quote(name)}")
+            table = spark.table(f"{quoted(database)}.{quoted(name)}")
             part = table.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count",
                 F.lit(len(table.columns)).alias("column_count"),
@@ -131,7 +131,7 @@ def discover_tables(spark: SparkSession, root: str, database: str,
         if not has_data_files(spark, folder):
             continue
         schema = spark.read.option("mergeSchema", "true").parquet(folder).schema
-        full = f"{_quote(database)}.{_quote(name)}"
+        full = f"{quoted(database)}.{quoted(name)}"
         if spark.catalog.tableExists(f"{database}.{name}"):
             spark.sql(f"DROP TABLE {full}")
         spark.catalog.createTable(f"{database}.{name}", path=folder, source="parquet",
@@ -143,7 +143,7 @@ def discover_tables(spark: SparkSession, root: str, database: str,
 
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
     """Names (lower case) of the tables in ``database``; temporary views excluded."""
-    shown = spark.sql(f"SHOW TABLES IN {_quote(database)}")
+    shown = spark.sql(f"SHOW TABLES IN {quoted(database)}")
     return shown.where(~F.col("isTemporary")).select(F.lower("tableName").alias("table_name"))
 
 
@@ -151,7 +151,7 @@ def describe_tables(spark: SparkSession, database: str, names: Sequence[str]) ->
     """Column name, SQL type and 1-based position of each named table."""
     rows = []
     for name in names:
-        schema = spark.table(f"{_quote(database)}.{_quote(name)}").schema
+        schema = spark.table(f"{quoted(database)}.{quoted(name)}").schema
         rows.extend((name, f.name, f.dataType.simpleString(), i + 1)
                     for i, f in enumerate(schema.fields))
     return spark.createDataFrame(rows, COLUMN_LISTING_SCHEMA)
