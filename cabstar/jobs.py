@@ -10,16 +10,17 @@ and reused by every later job over the same, unchanged input.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstar.operators import partitioned
 from cabstar.operators import star as star_ops
 from cabstar.operators.star import TripStar
-from cabstar.pipeline import etl_pipeline, joined_trips_table, load_star, prepare_star
+from cabstar.pipeline import csv_to_star, etl_pipeline, joined_trips_table, load_star, prepare_star
 from cabstar.plans import analytics, dashboards, metrics, quality, reports, views
 from cabstar.schema import STAR_TABLES
-from cabstar.session import shared_dir
+from cabstar.session import file_signature, path_exists, shared_dir, write_marker
 from cabstar.sources import catalog, csv_lines, files
 from cabstar.sources.files import read_table, table_path
 from cabstar.streaming import daily as streaming_daily
@@ -277,6 +278,18 @@ def _job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{digest}"
 
 
+def _write_once(spark: SparkSession, folder: str, write: Callable[[], None]) -> None:
+    """Run ``write``, which fills ``folder``, unless an earlier call finished it.
+
+    What a job returned earlier stays readable, since its files are never written again. A write
+    that stopped part-way left no marker and is repeated.
+    """
+    marker = f"{folder}/_COMPLETE"
+    if not path_exists(spark, marker):
+        write()
+        write_marker(spark, marker)
+
+
 def trip_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged trips: times parsed, exact repeats removed, trip_id added."""
     return trip_star(spark, data_dir).staged()
@@ -312,6 +325,13 @@ def kpi_view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
                                location=f"{shared_dir(spark)}/catalog/{database}.db")
 
 
+def trip_csv_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV lines to the registered star in one run: lines, typed and staged rows, and star tables counted."""
+    root = _job_dir(spark, data_dir, "csv-to-star")
+    lines = read_table(spark, data_dir, "trip_csv_lines")
+    return csv_to_star(spark, lines, root, "trip_csv_" + root.rsplit("-", 1)[-1])
+
+
 def list_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names of the tables in the trip database."""
     return catalog.list_tables(spark, trip_star(spark, data_dir).database)
@@ -361,28 +381,35 @@ def type_validity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the payment-type revenue report as CSV and read it back."""
-    report = reports.revenue_by_payment_type(wide_trips(spark, data_dir))
-    path = _job_dir(spark, data_dir, "report-export") + "/revenue_by_payment_type"
-    files.csv_export(report, path)
+    star = trip_star(spark, data_dir)
+    report = reports.revenue_by_payment_type(star.wide())
+    path = f"{star.layout.root}/exports/revenue_by_payment_type"
+    _write_once(spark, path, lambda: files.csv_export(report, path))
     return files.csv_read_back(spark, path, report.schema)
 
 
 def partitioned_trip_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write staged trips by pickup year and month; rows read back per partition."""
-    path = _job_dir(spark, data_dir, "trips-by-month")
-    partitioned.write_trips_by_month(trip_star(spark, data_dir).staged(), path)
+    star = trip_star(spark, data_dir)
+    path = f"{star.layout.root}/trips_by_month"
+    _write_once(spark, path, lambda: partitioned.write_trips_by_month(star.staged(), path))
     return partitioned.rows_per_partition(spark, path)
 
 
 # Ingest and streaming -------------------------------------------------------
 
+def _csv_ingest_dir(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the typed rows and the quarantine, written once for the same input."""
+    signature = file_signature(spark, table_path(data_dir, "trip_csv_lines"))
+    root = f"{_job_dir(spark, data_dir, 'csv-ingest')}/{hashlib.sha1(signature.encode()).hexdigest()[:12]}"
+    lines = csv_lines.ingest_csv_lines(read_table(spark, data_dir, "trip_csv_lines"))
+    _write_once(spark, root, lambda: csv_lines.write_ingest(lines, f"{root}/trips", f"{root}/quarantine"))
+    return root
+
+
 def trip_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the raw CSV lines; malformed lines go to a quarantine table."""
-    lines = read_table(spark, data_dir, "trip_csv_lines")
-    result = csv_lines.ingest_csv_lines(lines)
-    root = _job_dir(spark, data_dir, "csv-ingest")
-    csv_lines.write_ingest(result, f"{root}/trips", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/trips")
+    return spark.read.parquet(f"{_csv_ingest_dir(spark, data_dir)}/trips")
 
 
 def _stream_root(spark: SparkSession, data_dir: str, job: str) -> tuple[TripStar, str]:
@@ -421,5 +448,4 @@ def star_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed CSV lines, with file, line number and reason."""
-    trip_csv_ingest(spark, data_dir)
-    return spark.read.parquet(_job_dir(spark, data_dir, "csv-ingest") + "/quarantine")
+    return spark.read.parquet(f"{_csv_ingest_dir(spark, data_dir)}/quarantine")

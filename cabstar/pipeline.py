@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstar.operators.extract import ExtractResult, extract_trips
 from cabstar.operators.star import StarLayout, TripStar, transform_trips
 from cabstar.plans.reports import TABLE_ROW_COUNTS_SQL
-from cabstar.schema import DIMENSION_COLUMNS, FACT_COLUMNS, STAR_TABLES
+from cabstar.schema import DIMENSION_COLUMNS, FACT_COLUMNS, RAW_SCHEMA, STAR_TABLES
 from cabstar.session import file_signature, read_marker, shared_dir, write_marker
 from cabstar.sources.catalog import create_database, register_all, register_table, registration_report
+from cabstar.sources.csv_lines import DATA_LINES_SQL, ingest_csv_lines, well_formed_sql, write_ingest
 
 
 class StageFailed(RuntimeError):
@@ -91,6 +92,27 @@ def etl_pipeline(spark: SparkSession, raw: DataFrame, root: str, database: str)
     return EtlResult(TripStar(spark, layout, database), extracted, registration)
 
 
+def csv_to_star(spark: SparkSession, lines: DataFrame, root: str, database: str) -> DataFrame:
+    """Take raw CSV lines to the registered star schema in one run, under ``root``.
+
+    Malformed lines go to ``root/quarantine`` with file, line number and reason and do not stop the
+    run; a failed stage does. Returns item and row_count: data_lines (neither blank nor header),
+    quarantined and typed, which add up to them; repeated and staged, which add up to typed; and
+    each star table.
+    """
+    rows_path, quarantine_path = f"{root}/typed_rows", f"{root}/quarantine"
+    _run_stage("ingest", lambda: write_ingest(ingest_csv_lines(lines), rows_path, quarantine_path))
+    typed = spark.read.schema(RAW_SCHEMA).parquet(rows_path)
+    result = etl_pipeline(spark, typed, root, database)
+    quarantined = spark.read.parquet(quarantine_path).count()
+    extract = result.extract
+    counts = [("data_lines", quarantined + extract.raw_rows), ("quarantined", quarantined), ("typed", extract.raw_rows),
+              ("repeated", extract.duplicates_removed), ("staged", extract.staged_rows)]
+    # Eight more rows; counted now, so that a later run over the same folder leaves them as they are.
+    counts += [tuple(row) for row in result.row_counts().collect()]
+    return spark.createDataFrame(counts, "item string, row_count bigint")
+
+
 _CURRENT_MARKER = "_CURRENT_BUILD"
 # Raised whenever the stored layout of a build changes, so that builds made by
 # other versions of this library are not reused.
@@ -163,3 +185,20 @@ SELECT table_name, row_count,
        CAST(NULL AS VARCHAR) AS error
 FROM counts
 """
+
+
+def _csv_star_counts_sql() -> str:
+    """The counts of a run from CSV lines, over tables of the lines named ``trip_csv_lines``."""
+    typed = well_formed_sql()
+    star = TABLE_ROW_COUNTS_SQL.replace("FROM taxi_trips", f"FROM (SELECT * EXCLUDE (file_name, line_no) FROM ({typed}))")
+    return f"""
+WITH data AS ({DATA_LINES_SQL}), typed AS ({typed}), star AS ({star}),
+n AS (SELECT (SELECT count(*) FROM data) AS lines, (SELECT count(*) FROM typed) AS typed,
+             (SELECT row_count FROM star WHERE table_name = 'fact_table') AS staged)
+SELECT 'data_lines' AS item, lines AS row_count FROM n UNION ALL SELECT 'quarantined', lines - typed FROM n
+UNION ALL SELECT 'typed', typed FROM n UNION ALL SELECT 'repeated', typed - staged FROM n
+UNION ALL SELECT 'staged', staged FROM n UNION ALL SELECT table_name, row_count FROM star
+"""
+
+
+CSV_TO_STAR_SQL = _csv_star_counts_sql()

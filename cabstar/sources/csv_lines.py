@@ -144,18 +144,22 @@ def _duck_field(i: int, dtype: T.DataType) -> tuple[str, str]:
     return f"CASE WHEN {text} <> '' THEN {value} END", f"({text} = '' OR ({value}) IS NOT NULL)"
 
 
-def _well_formed_sql() -> str:
+# Lines that are neither blank nor a header, without byte-order mark and carriage return.
+DATA_LINES_SQL = f"""
+SELECT file_name, line_no, text FROM (
+  SELECT file_name, line_no,
+         regexp_replace(regexp_replace(line, '^' || chr(65279), ''), chr(13) || '$', '') AS text
+  FROM trip_csv_lines)
+WHERE trim(text) <> '' AND text <> '{CSV_HEADER}'
+"""
+
+
+def well_formed_sql() -> str:
     fields = [_duck_field(i, dtype) for i, (_, dtype) in enumerate(RAW_FIELDS)]
     cols = ",\n       ".join(f"{v} AS {name}" for (name, _), (v, _) in zip(RAW_FIELDS, fields))
     ok = " AND ".join(o for _, o in fields)
     return f"""
-WITH c AS (
-  SELECT file_name, line_no,
-         regexp_replace(regexp_replace(line, '^' || chr(65279), ''), chr(13) || '$', '') AS text
-  FROM trip_csv_lines),
-s AS (
-  SELECT file_name, line_no, string_split(text, ',') AS f
-  FROM c WHERE trim(text) <> '' AND text <> '{CSV_HEADER}')
+WITH s AS (SELECT file_name, line_no, string_split(text, ',') AS f FROM ({DATA_LINES_SQL}))
 SELECT file_name, line_no,
        {cols}
 FROM s WHERE len(f) = {FIELD_COUNT} AND {ok}
@@ -163,4 +167,4 @@ FROM s WHERE len(f) = {FIELD_COUNT} AND {ok}
 
 
 # The well-formed lines, typed, as DuckDB computes them from the same rules.
-WELL_FORMED_LINES_SQL = _well_formed_sql()
+WELL_FORMED_LINES_SQL = well_formed_sql()

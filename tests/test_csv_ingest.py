@@ -1,5 +1,9 @@
 """CSV line ingest: typed rows, skipped lines and quarantine reasons."""
 
+import pytest
+
+from cabstar import jobs
+from cabstar.pipeline import StageFailed, csv_to_star
 from cabstar.schema import CSV_HEADER
 from cabstar.sources.csv_lines import ingest_csv_lines
 
@@ -61,3 +65,38 @@ def test_csv_files_read_as_numbered_lines(spark, scratch):
     assert sorted((r.file_name, r.line_no) for r in result.rows.collect()) == \
         [("a.csv", 2), ("a.csv", 4), ("b.csv", 2)]
     assert [(r.file_name, r.line_no) for r in result.quarantine.collect()] == [("b.csv", 3)]
+
+
+def test_run_from_csv_lines_accounts_for_every_line(spark, scratch):
+    other = GOOD.replace(",43.3", ",44.3")
+    # Made-up lines: one repeated in another file, two malformed.
+    lines = [("a.csv", 1, CSV_HEADER), ("a.csv", 2, GOOD), ("a.csv", 3, other), ("a.csv", 4, "1,2"), ("a.csv", 5, ""),
+             ("b.csv", 1, CSV_HEADER), ("b.csv", 2, GOOD), ("b.csv", 3, GOOD + "\r"), ("b.csv", 4, GOOD + ",x")]
+    frame = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    expected = {"data_lines": 6, "quarantined": 2, "typed": 4, "repeated": 2, "staged": 2, "fact_table": 2, "datetime_dim": 1,
+                "passenger_count_dim": 1, "trip_distance_dim": 1, "rate_code_dim": 1, "pickup_location_dim": 1,
+                "dropoff_location_dim": 1, "payment_type_dim": 1}
+    first = csv_to_star(spark, frame, f"{scratch}/run", "t_csv_run")
+    again = csv_to_star(spark, frame.orderBy("line"), f"{scratch}/run", "t_csv_run")
+    assert dict(first.collect()) == dict(again.collect()) == expected
+    assert spark.table("t_csv_run.fact_table").count() == 2
+    reasons = spark.read.parquet(f"{scratch}/run/quarantine").select("file_name", "line_no", "reason").collect()
+    assert {(r.file_name, r.line_no) for r in reasons} == {("a.csv", 4), ("b.csv", 4)} and all(r.reason for r in reasons)
+    assert dict(csv_to_star(spark, frame.limit(0), f"{scratch}/none", "t_csv_none").collect()) == dict.fromkeys(expected, 0)
+
+
+def test_a_failed_stage_stops_the_run(spark, scratch):
+    broken = spark.range(3).selectExpr("'a.csv' AS file_name", "id AS line_no", "raise_error('unreadable') AS line")
+    with pytest.raises(StageFailed, match="ingest"):
+        csv_to_star(spark, broken, f"{scratch}/run", "t_csv_broken")
+    assert not spark.catalog.databaseExists("t_csv_broken")
+
+
+def test_results_stay_readable_after_later_jobs(spark, scratch):
+    frame = spark.createDataFrame([("a.csv", 1, GOOD), ("a.csv", 2, "1,2")], "file_name string, line_no long, line string")
+    frame.write.parquet(f"{scratch}/trip_csv_lines.parquet")
+    typed = jobs.trip_csv_ingest(spark, scratch)
+    assert jobs.trip_csv_quarantine(spark, scratch).count() == 1
+    frame.limit(0).write.mode("append").parquet(f"{scratch}/trip_csv_lines.parquet")
+    jobs.trip_csv_ingest(spark, scratch)
+    assert typed.first().total_amount == 43.3
