@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstar.operators import partitioned
 from cabstar.operators import star as star_ops
 from cabstar.operators.star import TripStar
+from cabstar.operators.star_update import UpdatedStar
 from cabstar.pipeline import csv_to_star, etl_pipeline, joined_trips_table, load_star, prepare_star
 from cabstar.plans import analytics, dashboards, metrics, quality, reports, views
 from cabstar.schema import STAR_TABLES
@@ -431,6 +432,20 @@ def incremental_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.load_late_trips(spark, star.layout.staged, _late_source(data_dir), root)
 
 
+def star_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add late trips to the star without rebuilding it; each table's rows before, added and after."""
+    star, root = _stream_root(spark, data_dir, "incremental-load")
+    loader = incremental.IncrementalTripLoad(spark, star.layout.staged, incremental.IncrementalLayout(root))
+    loader.run(_late_source(data_dir))
+    updated = UpdatedStar(star, f"{star.layout.root}/star-updates")
+    fresh, last = loader.appended_after(updated.through)
+    if fresh is not None:
+        updated.add_trips(fresh, last)
+    database = f"{star.database}_updated"
+    updated.register(database, location=f"{star.layout.root}/catalog/{database}.db")
+    return updated.row_counts()
+
+
 def streaming_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily KPIs kept current while late trips stream in."""
     star, root = _stream_root(spark, data_dir, "daily-kpis-stream")

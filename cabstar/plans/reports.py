@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cabstar.functions import reference_sql as R
 from cabstar.functions.numeric import money_mean, money_sum, money_value
-from cabstar.schema import STAR_TABLES
+from cabstar.schema import RAW_COLUMNS, STAR_TABLES
 
 ONE = "*"  # count(ONE) counts every row, NULLs included
 
@@ -64,6 +64,15 @@ UNION ALL SELECT 'fact_table', count(*) FROM staged
 """
 
 
+# Row counts of the star of the raw trips, and of the star of raw and late trips together.
+_ALL_TRIPS = " UNION ALL ".join(f"SELECT {', '.join(RAW_COLUMNS)} FROM {table}" for table in ("taxi_trips", "late_trips"))
+STAR_UPDATE_SQL = f"""
+WITH b AS ({TABLE_ROW_COUNTS_SQL}), a AS ({TABLE_ROW_COUNTS_SQL.replace('FROM taxi_trips', f'FROM ({_ALL_TRIPS})')})
+SELECT table_name, b.row_count AS rows_before, a.row_count - b.row_count AS rows_added, a.row_count AS rows_after
+FROM b JOIN a USING (table_name)
+"""
+
+
 def revenue_by_month(trips: DataFrame) -> DataFrame:
     """Trips and revenue per pickup year and month, in calendar order."""
     t = timed_trips(trips).select(
