@@ -10,7 +10,7 @@ and reused by every later job over the same, unchanged input.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,7 @@ from cabstar.operators import star as star_ops
 from cabstar.operators.star import TripStar
 from cabstar.operators.star_update import UpdatedStar
 from cabstar.pipeline import csv_to_star, etl_pipeline, joined_trips_table, load_star, prepare_star
-from cabstar.plans import analytics, dashboards, metrics, quality, reports, views
+from cabstar.plans import analytics, corrections, dashboards, metrics, quality, reports, views
 from cabstar.schema import STAR_TABLES
 from cabstar.session import file_signature, path_exists, shared_dir, write_marker
 from cabstar.sources import catalog, csv_lines, files
@@ -279,6 +279,12 @@ def _job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{digest}"
 
 
+def _inputs_dir(spark: SparkSession, data_dir: str, job: str, tables: Sequence[str]) -> str:
+    """A working folder for ``job`` that is another one once an input table has changed."""
+    state = "\n".join(file_signature(spark, table_path(data_dir, name)) for name in tables)
+    return f"{_job_dir(spark, data_dir, job)}/{hashlib.sha1(state.encode('utf-8')).hexdigest()[:12]}"
+
+
 def _write_once(spark: SparkSession, folder: str, write: Callable[[], None]) -> None:
     """Run ``write``, which fills ``folder``, unless an earlier call finished it.
 
@@ -401,8 +407,7 @@ def partitioned_trip_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _csv_ingest_dir(spark: SparkSession, data_dir: str) -> str:
     """The folder of the typed rows and the quarantine, written once for the same input."""
-    signature = file_signature(spark, table_path(data_dir, "trip_csv_lines"))
-    root = f"{_job_dir(spark, data_dir, 'csv-ingest')}/{hashlib.sha1(signature.encode()).hexdigest()[:12]}"
+    root = _inputs_dir(spark, data_dir, "csv-ingest", ["trip_csv_lines"])
     lines = csv_lines.ingest_csv_lines(read_table(spark, data_dir, "trip_csv_lines"))
     _write_once(spark, root, lambda: csv_lines.write_ingest(lines, f"{root}/trips", f"{root}/quarantine"))
     return root
@@ -432,6 +437,20 @@ def incremental_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.load_late_trips(spark, star.layout.staged, _late_source(data_dir), root)
 
 
+def trip_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per trip: late corrections replace the records they re-issue."""
+    inputs = ("taxi_trips", "late_trips")
+    path = f"{_inputs_dir(spark, data_dir, 'current-trips', inputs)}/trips"
+    versions = corrections.trip_versions(*(read_table(spark, data_dir, name) for name in inputs))
+    _write_once(spark, path, lambda: files.parquet_sink(corrections.current_trips(versions), path))
+    return spark.read.parquet(path)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup month, late records as re-sends, corrections or new trips, and their delays."""
+    return corrections.late_arrivals(read_table(spark, data_dir, "taxi_trips"), read_table(spark, data_dir, "late_trips"))
+
+
 def star_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add late trips to the star without rebuilding it; each table's rows before, added and after."""
     star, root = _stream_root(spark, data_dir, "incremental-load")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.functions import reference_sql as R
@@ -17,6 +17,10 @@ from cabstar.sources.files import parquet_sink
 log = logging.getLogger(__name__)
 
 
+def typed_columns() -> list[Column]:
+    return [F.col(name).try_cast(dtype).alias(name) for name, dtype in RAW_FIELDS]
+
+
 def typed_raw(raw: DataFrame) -> DataFrame:
     """The 19 raw columns in file order with their typed-raw types.
 
@@ -24,7 +28,7 @@ def typed_raw(raw: DataFrame) -> DataFrame:
     Text that is not a number of the column's type becomes NULL. Times stay
     text here.
     """
-    return raw.select([F.col(name).try_cast(dtype).alias(name) for name, dtype in RAW_FIELDS])
+    return raw.select(typed_columns())
 
 
 def parse_timestamps(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

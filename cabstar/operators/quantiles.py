@@ -73,3 +73,34 @@ def exact_percentiles(df: DataFrame, column: str | Column, fractions: Sequence[f
         results.append(F.when(lower == upper, lo_v)
                        .otherwise((upper - position) * lo_v + (position - lower) * hi_v))
     return ranges.agg(*picks).select(F.array(*results).alias("values"))
+
+
+def exact_percentiles_by(df: DataFrame, keys: Sequence[str], column: str, fractions: Sequence[float]) -> DataFrame:
+    """``keys`` and ``values``: the continuous percentiles of every group (NULL keys form one).
+
+    Works like :func:`exact_percentiles` with the distinct values ordered by group first, so one
+    group may hold most of the rows. Only ranges of values are in one task. Groups without a value are left out.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    group = F.struct(*keys).alias("g")
+    counts = df.where(F.col(column).isNotNull()).groupBy(group, F.col(column).cast("double").alias("v")).agg(
+        F.count(F.lit(1)).alias("c"))
+    ordered = counts.repartitionByRange("g", "v").sortWithinPartitions("g", "v").checkpoint(eager=True)
+    with_part = ordered.withColumn("part", F.spark_partition_id())
+    # A group spans neighbouring partitions, so there are few more of these rows than groups.
+    totals = with_part.groupBy("g", "part").agg(F.sum("c").alias("rows"))
+    by_group = Window.partitionBy("g")
+    before = by_group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("g", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"), F.sum("rows").over(by_group).alias("n"))
+    running = Window.partitionBy("part", "g").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    last = F.col("offset") + F.col("through") - 1
+    ranged = with_part.withColumn("through", F.sum("c").over(running)).join(offsets, ["g", "part"]).select(
+        "g", "v", "n", (last - F.col("c") + 1).alias("first_rank"), last.alias("last_rank"))
+    picks, results = [], []
+    for i, p in enumerate(fractions):
+        position = F.lit(float(p)) * (F.col("n") - 1)
+        for name, rank in ((f"lo_{i}", F.floor(position)), (f"hi_{i}", F.ceil(position))):
+            picks.append(F.max(F.when((F.col("first_rank") <= rank) & (rank <= F.col("last_rank")), F.col("v"))).alias(name))
+        low, high = F.col(f"lo_{i}"), F.col(f"hi_{i}")
+        results.append(low + (high - low) * (position - F.floor(position)))
+    return ranged.groupBy("g", "n").agg(*picks).select("g.*", F.array(*results).alias("values"))
