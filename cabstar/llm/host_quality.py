@@ -59,16 +59,27 @@ def _measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def host_failure_rates(measured: DataFrame) -> DataFrame:
     """Failing documents per host, and their share shrunk by an empirical beta prior.
 
-    The prior's mean is the failing share of all documents with a host, and its
-    strength follows from how much the shares of the hosts differ.
+    The prior's mean is the failing share of all documents with a host. Its strength follows from
+    how much more the shares of the hosts differ than chance alone would make them, given
+    how many documents each host has. If they differ no more than that, all hosts get the mean.
     """
     hosts = measured.where("host IS NOT NULL").groupBy("host").agg(
         F.count(F.lit(1)).alias("documents"), F.count_if("failed").alias("failures"))
-    share = F.col("failures") / F.col("documents")
-    prior = hosts.agg((F.sum("failures") / F.sum("documents")).alias("mean"), F.var_pop(share).alias("spread")).first()
-    mean = prior["mean"] or 0.0
-    # Between 1 document's worth of belief and 1,000, whatever the hosts look like.
-    strength = min(max(mean * (1 - mean) / prior["spread"] - 1, 1.0), 1000.0) if prior["spread"] else 1000.0
+    n, failures = F.col("documents").cast("double"), F.col("failures").cast("double")
+    sums = hosts.agg(F.count(F.lit(1)).alias("hosts"), F.sum(n).alias("n"), F.sum(n * n).alias("n2"), F.sum(failures).alias("x"),
+                     F.sum(failures * failures / n).alias("x2")).first()
+    mean = sums["x"] / sums["n"] if sums["hosts"] else 0.0
+    by_chance = mean * (1 - mean)
+    # Of the squared differences from the mean, weighted by documents, chance explains one part per
+    # host but one; ``alike`` is the correlation of documents of one host that explains the rest.
+    spare = sums["n"] - sums["n2"] / sums["n"] - (sums["hosts"] - 1) if sums["hosts"] else 0.0
+    alike = 0.0
+    if by_chance > 0 and spare > 0:
+        alike = ((sums["x2"] - sums["n"] * mean ** 2) / by_chance - (sums["hosts"] - 1)) / spare
+    if alike <= 0:
+        return hosts.withColumn("failure_rate", F.lit(mean))
+    # Never less than one document's worth of belief.
+    strength = max(1 / alike - 1, 1.0)
     return hosts.withColumn("failure_rate", (F.col("failures") + mean * strength) / (F.col("documents") + strength))
 
 
@@ -84,7 +95,8 @@ def judge_documents(docs: DataFrame, least_words: int = 50, most_repeated: float
     the base rules and its host's shrunk share of failed documents is at most
     ``most_host_failures``. Documents without a host are judged by their text alone; a NULL
     or empty text has no words and fails; repeated rows are judged alike; an empty table
-    gives no rows. Other columns of ``docs`` are ignored.
+    gives no rows. A very long text is measured whole. A document that only has many symbols is
+    kept, but counts against its host. Other columns of ``docs`` are ignored.
     """
     schema = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).alias("host")).schema
     for name in COUNTS:
@@ -94,7 +106,8 @@ def judge_documents(docs: DataFrame, least_words: int = 50, most_repeated: float
     base_failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     judged = saved(measured.withColumn("base_failed", base_failed).withColumn(
         "failed", F.col("base_failed") | (F.col("n_symbols") > most_symbols * F.col("word_chars"))), "measured-documents")
-    rates = host_failure_rates(judged).select("host", "failure_rate")
+    # Stored, so that the documents of a large host can be split over several tasks of the join.
+    rates = saved(host_failure_rates(judged).select("host", "failure_rate"), "host-rates")
     host_passes = F.coalesce(F.col("failure_rate") <= most_host_failures, F.lit(True))
     return with_matches(judged, rates, ["host"]).withColumn("kept", ~F.col("base_failed") & host_passes)
 

@@ -1,19 +1,18 @@
 """Tell the language of texts by how well each language's own text explains them.
 
-For each language a suffix automaton of labelled text is built. A text is then
-parsed, word by word, into the longest pieces that occur in that language's text
-(cross-parsing). A language whose words and endings it shares needs few pieces. The
-number of pieces times the bits that point at one of them estimates the cross-entropy,
-and the language with the lowest estimate wins.
+For each language a suffix automaton of labelled running text is built. A text is then parsed
+into the longest phrases that occur in that language's text (cross-parsing). A language whose
+words, endings and word order it shares needs few phrases. Their number times the bits that
+point at one of them estimates the cross-entropy, and the language with the lowest estimate wins.
+
+The automata are kept as one table of moves, and many stretches of text are parsed side by side.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log2
 
 import numpy as np
 import pandas as pd
@@ -23,9 +22,13 @@ from pyspark.sql import functions as F
 from cabstar.sources.files import read_table
 
 UNDETERMINED = "und"
-# Parsed words that a Python worker keeps; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 400_000
-_LETTERS = re.compile(r"[^\W\d_]+")
+# Texts are parsed in stretches of this many characters; a phrase ends where a stretch does.
+STRETCH = 512
+# Characters parsed at once in a task.
+AT_ONCE = 2_000_000
+# The most frequent letters get a number of their own; any other letter occurs in no phrase.
+LETTERS = 250
+END, OTHER_LETTER, GAP = 0, 1, 2
 
 
 class SuffixAutomaton:
@@ -57,114 +60,131 @@ class SuffixAutomaton:
                     links[after] = links[new] = copy
             last = new
 
-    def phrases(self, text: str) -> int:
-        """Pieces of a left-to-right parse into longest substrings; an unseen character is one piece."""
-        count, state = 0, 0
-        for character in text:
-            after = self.moves[state].get(character)
-            if after is None:
-                count += state != 0
-                after = self.moves[0].get(character, 0)
-                count += after == 0
-            state = after
-        return count + (state != 0)
-
 
 @dataclass
 class LanguageModel:
-    """One automaton per language, with the bits needed to point into its text."""
-
-    languages: list[str]
-    automata: list[SuffixAutomaton]
-    bits: list[float]
-
+    """The automata of all languages as one table of moves, and what each character counts as.
 
-def fit_languages(samples: dict[str, list[str]], sample_chars: int = 20_000) -> LanguageModel:
-    """Build the automata from labelled texts.
+    State 0 stands for no move. Each language's automaton begins at its root.
+    """
 
-    The distinct words of a language's texts are used, most frequent first, up to
-    ``sample_chars`` characters, so that stray words of other languages weigh little.
+    languages: list[str]
+    symbols: np.ndarray
+    moves: np.ndarray
+    roots: np.ndarray
+    bits: np.ndarray
+
+
+def _letters(text: str) -> str:
+    """Lower-case letters of a text, with one space for whatever lies between."""
+    return " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split())
+
+
+def fit_languages(samples: dict[str, list[str]]) -> LanguageModel:
+    """Build the automata from whole labelled texts."""
+    texts = {language: f" {' '.join(map(_letters, samples[language]))} " for language in sorted(samples)}
+    texts = {language: text for language, text in texts.items() if text.strip()}
+    frequent = [c for c, _ in Counter("".join(texts.values())).most_common() if c != " "][:LETTERS]
+    numbers = {" ": GAP} | {c: GAP + 1 + i for i, c in enumerate(frequent)}
+    symbols = np.array([numbers.get(c.lower()[0], OTHER_LETTER) if c.isalpha() else GAP for c in map(chr, range(0x110000))], dtype=np.uint8)
+    tables, roots, states = [np.zeros((1, len(numbers) + 2), dtype=np.int32)], [], 1
+    for text in texts.values():
+        automaton = SuffixAutomaton(text)
+        table = np.zeros((len(automaton.moves), len(numbers) + 2), dtype=np.int32)
+        for state, moves in enumerate(automaton.moves):
+            for character, after in moves.items():
+                if character in numbers:
+                    table[state, numbers[character]] = states + after
+        roots.append(states)
+        states += len(table)
+        tables.append(table)
+    return LanguageModel(list(texts), symbols, np.concatenate(tables), np.array(roots, dtype=np.int64),
+                         np.log2([len(text) for text in texts.values()]))
+
+
+def count_phrases(stretches: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """Phrases per language and stretch; a row of ``stretches`` holds one character of each stretch.
+
+    The parse takes the longest phrase at every step; a letter that does not occur is one phrase.
     """
-    languages, automata, bits = [], [], []
-    for language in sorted(samples):
-        words = Counter(word for text in samples[language] for word in _LETTERS.findall(text.lower()))
-        ranked = " ".join(sorted(words, key=lambda word: (-words[word], word)))[:sample_chars]
-        if ranked:
-            languages.append(language)
-            automata.append(SuffixAutomaton(f" {ranked} "))
-            bits.append(log2(len(ranked) + 2))
-    return LanguageModel(languages, automata, bits)
-
-
-class _WordCosts(dict):
-    """Words with their row in a table of bits per language, parsed when first asked for."""
-
-    def __init__(self, model: LanguageModel):
-        super().__init__()
-        self.model = model
-        self.start_afresh()
-
-    def start_afresh(self) -> None:
-        self.clear()
-        self.table = np.zeros((1024, len(self.model.languages)))
-
-    def __missing__(self, word: str) -> int:
-        row = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[row] = [a.phrases(f" {word} ") * b for a, b in zip(self.model.automata, self.model.bits)]
-        self[word] = row
-        return row
-
-
-def predict(text: str | None, costs: _WordCosts) -> tuple[str, float]:
-    """The language of one text, and how far the runner-up lies behind (0 to 1)."""
-    words = _LETTERS.findall((text or "").lower())
-    if not words or not costs.model.languages:
-        return UNDETERMINED, 0.0
-    if len(costs) > REMEMBERED_WORDS:
-        costs.start_afresh()
-    rows = np.fromiter(map(costs.__getitem__, words), dtype=np.int64, count=len(words))
-    bits = costs.table[rows].sum(axis=0)
-    best = int(bits.argmin())
-    others = np.delete(bits, best)
-    return costs.model.languages[best], float(1 - bits[best] / others.min()) if len(others) else 1.0
-
-
-def sample_labelled(docs: DataFrame, learn_from: Column, per_language: int, id_col: str, text_col: str,
+    moves, width = model.moves.ravel(), model.moves.shape[1]
+    roots = np.repeat(model.roots[:, None], stretches.shape[1], axis=1)
+    states, phrases = roots, np.zeros(roots.shape, dtype=np.int64)
+    for symbols in stretches:
+        after = moves[states * width + symbols]
+        ended = after == 0
+        afresh = moves[roots * width + symbols]
+        phrases += ended & (states != roots)
+        phrases += ended & (afresh == 0) & (symbols != END)
+        states = np.where(ended, np.where(afresh == 0, roots, afresh), after)
+    return phrases + (states != roots)
+
+
+def predict(texts: list[str | None], model: LanguageModel) -> tuple[list[str], list[float]]:
+    """The language of each text, and how far the runner-up lies behind (0 to 1)."""
+    found = [model.symbols[np.frombuffer((text or "").encode("utf-32-le"), dtype=np.uint32)] for text in texts]
+    # One gap for all that lies between two words, and one at both ends.
+    found = [np.concatenate([[GAP], some, [GAP]]).astype(np.uint8) for some in found]
+    found = [some[np.append(True, (some[1:] != GAP) | (some[:-1] != GAP))] for some in found]
+    counts = np.array([-(-len(some) // STRETCH) for some in found])
+    stretches = np.full((counts.sum(), STRETCH), END, dtype=np.uint8)
+    firsts = np.cumsum(counts) - counts
+    for first, count, some in zip(firsts, counts, found):
+        stretches[first:first + count].reshape(-1)[:len(some)] = some
+    phrases = np.add.reduceat(count_phrases(np.ascontiguousarray(stretches.T), model), firsts, axis=1)
+    entropy = phrases * model.bits[:, None]
+    best = entropy.argmin(axis=0)
+    lowest = entropy.min(axis=0)
+    if len(model.languages) > 1:
+        scores = 1 - lowest / np.partition(entropy, 1, axis=0)[1]
+    else:
+        scores = np.ones(len(texts))
+    with_letters = [len(some) > 1 for some in found]
+    return ([model.languages[i] if known else UNDETERMINED for i, known in zip(best, with_letters)],
+            [float(score) if known else 0.0 for score, known in zip(scores, with_letters)])
+
+
+def sample_labelled(docs: DataFrame, learn_from: Column, per_language: int, usual_length: int, id_col: str, text_col: str,
                     lang_col: str) -> dict[str, list[str]]:
-    """Texts of at most ``per_language`` labelled rows per language, chosen by a hash of the id."""
-    labelled = docs.where(learn_from & F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())
-    by_hash = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = (labelled.select(id_col, lang_col).withColumn("place", F.row_number().over(by_hash))
-              .where(F.col("place") <= per_language))
-    ids = [row[0] for row in chosen.select(id_col).collect()]
+    """Texts of at most ``per_language`` labelled rows per language, chosen by a hash of the id.
+
+    Longer texts than usual are chosen only if there are too few others.
+    """
+    labelled = docs.where(learn_from & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+    order = [F.length(text_col) > usual_length, F.xxhash64(id_col), F.xxhash64(text_col)]
+    # Each task passes on its first rows only.
+    chosen = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.row_number().over(
+        Window.partitionBy(lang_col).orderBy(*order)).alias("place")).where(F.col("place") <= per_language)
     samples: dict[str, list[str]] = {}
-    for row in labelled.where(F.col(id_col).isin(ids)).select(lang_col, text_col).collect() if ids else []:
-        samples.setdefault(row[0], []).append(row[1] or "")
+    for row in sorted(chosen.collect()):
+        samples.setdefault(row.lang, []).append(row.text)
     return samples
 
 
-def identify_languages(docs: DataFrame, learn_from: Column, per_language: int = 60, id_col: str = "doc_id",
-                       text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def identify_languages(docs: DataFrame, learn_from: Column, per_language: int = 12, usual_length: int = 3000,
+                       id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Predict the language of every whole text.
 
-    The automata learn from at most ``per_language`` rows per language among those where
-    ``learn_from`` holds and the language is set. Returns ``doc_id``, ``lang_pred`` and
+    The automata learn from the whole texts of at most ``per_language`` rows per language, among those where
+    ``learn_from`` holds and the language is set, preferably of up to ``usual_length`` characters. Returns ``doc_id``, ``lang_pred`` and
     ``score`` (0: two languages fit equally well). A text that is NULL or has no letter is
     ``und`` with score 0, as is every text when there is nothing to learn from. Ties go
     to the first language by name. Repeated rows get the same answer, an empty table gives
-    no rows, and other columns of ``docs`` are ignored.
+    no rows, a very long text is parsed whole, and other columns of ``docs`` are ignored.
     """
-    model = fit_languages(sample_labelled(docs, learn_from, per_language, id_col, text_col, lang_col))
-    # Bounded by the number of languages and characters learned from.
+    model = fit_languages(sample_labelled(docs, learn_from, per_language, usual_length, id_col, text_col, lang_col))
+    # Bounded by the number of languages and rows learned from.
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        costs = _WordCosts(shared.value)
         for batch in batches:
-            found = [predict(text, costs) for text in batch["text"]]
-            yield batch[["doc_id"]].assign(lang_pred=[f[0] for f in found], score=[f[1] for f in found])
+            part = batch["text"].str.len().fillna(0).cumsum() // AT_ONCE
+            for _, some in batch.groupby(part):
+                if shared.value.languages:
+                    languages, scores = predict(some["text"].tolist(), shared.value)
+                else:
+                    languages, scores = UNDETERMINED, 0.0
+                yield some[["doc_id"]].assign(lang_pred=languages, score=scores)
 
     schema = docs.select(F.col(id_col).alias("doc_id")).schema.add("lang_pred", "string").add("score", "double")
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(label, schema)

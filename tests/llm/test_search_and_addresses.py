@@ -30,6 +30,21 @@ def test_search_with_few_candidates(spark):
     assert top_scores(spark.createDataFrame([], schema), F.col("vec_id") == 0, 5).isEmpty()
 
 
+def test_search_is_exact_for_components_of_any_size(spark):
+    rng = np.random.default_rng(12)
+    for size in (1e7, 3e9, 1e30):
+        vectors = {i: [float(np.float32(x)) for x in rng.normal(size=3)] for i in range(60)}
+        vectors |= {100 + i: [float(np.float32(size * (i - 1.5))), 0.0, 1.0] for i in range(4)}
+        vectors |= {200 + i: [0.0, float(np.float32(size)), float(i)] for i in range(3)}
+        found = top_scores(spark.createDataFrame([*vectors.items()], "vec_id long, embedding array<float>"), F.col("vec_id") % 5 == 0, 4)
+        whole = {i: [math.floor(256 * x) for x in v] for i, v in vectors.items()}
+        expected, most = set(), 2 ** 63 - 1
+        for query in (i for i in whole if i % 5 == 0):
+            scores = sorted((-min(max(sum(a * b for a, b in zip(whole[query], whole[i])), -most), most), i) for i in whole if i != query)
+            expected |= {(query, rank, i, -score) for rank, (score, i) in enumerate(scores[:4], 1)}
+        assert set(map(tuple, found.collect())) == expected
+
+
 def test_longest_fitting_rule_wins(spark):
     rules = spark.createDataFrame([("net/", "block"), ("example.net/en/", "allow"), ("*/cart/*", "block"), (None, "block")],
                                   "rule string, verdict string")
