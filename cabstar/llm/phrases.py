@@ -263,16 +263,18 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
         marks = frequent_marks(texts, least, marks, shortest, longest, range_bits)
     known = texts.sparkSession.sparkContext.broadcast(marks)
 
-    def rows(held: Counter) -> pd.DataFrame:
-        language, length, phrase = zip(*held)
-        return pd.DataFrame({"lang": language, "phrase": phrase, "length": length, "n": list(held.values())})
+    def by_range(held: Counter) -> pd.DataFrame:
+        counts = pd.DataFrame(held.keys(), columns=["lang", "phrases"]).assign(counts=list(held.values()))
+        hashes = pd.util.hash_array(counts["phrases"].to_numpy(object), categorize=False)
+        counts["range"] = (hashes >> np.uint64(64 - range_bits)).astype(np.int64)
+        return counts.groupby(["range", "lang"], as_index=False).agg(list)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: Counter = Counter()
         for language, words in chunks(batches):
             if not len(words):
                 continue
-            held[language, 0, ""] += len(words)
+            held[language, ""] += len(words)
             hashes = words.hashes()
             single = numbers = words.numbers(hashes)
             for length, at, _ in sequences(language, words, hashes, LONGEST, known.value, LONGEST):
@@ -280,17 +282,36 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
                 numbers = numbers[at] * np.int64(len(words)) + single[at + length - 1]
                 _, example, number, n = np.unique(numbers, return_index=True, return_inverse=True, return_counts=True)
                 for first, uses in zip(at[example].tolist(), n.tolist()):
-                    held[language, length, words.spelled(first, length).decode()] += uses
+                    held[language, words.spelled(first, length).decode()] += uses
                 numbers = np.zeros(len(words), dtype=np.int64)
                 numbers[at] = number
             if len(held) > HELD_PHRASES:
-                yield rows(held)
+                yield by_range(held)
                 held.clear()
         if held:
-            yield rows(held)
+            yield by_range(held)
 
-    counts = texts.mapInPandas(count, "lang string, phrase string, length int, n long")
-    return counts.groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("length") == 0))
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, totals = None, Counter()
+
+        def frequent() -> pd.DataFrame:
+            kept = [(lang, phrase, phrase.count(" ") + 1 if phrase else 0, n) for (lang, phrase), n in totals.items()
+                    if n >= least or not phrase]
+            return pd.DataFrame(kept, columns=["lang", "phrase", "length", "n"])
+
+        for batch in batches:
+            for row in batch.itertuples():
+                if row.range != current:
+                    yield frequent()
+                    current, totals = row.range, Counter()
+                for phrase, n in zip(row.phrases, row.counts.tolist()):
+                    totals[row.lang, phrase] += n
+        yield frequent()
+
+    # A range holds few phrases, since the bit map let only frequent ones through.
+    counted = texts.mapInPandas(count, "range int, lang string, phrases array<string>, counts array<long>")
+    return counted.repartition("range").sortWithinPartitions("range").mapInPandas(
+        add_up, "lang string, phrase string, length int, n long")
 
 
 def _part(first: Column | int, count: Column | int) -> Column:
