@@ -9,6 +9,7 @@ and reused by every later job over the same, unchanged input.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Callable, Sequence
 
@@ -19,7 +20,7 @@ from cabstar.operators import star as star_ops
 from cabstar.operators.star import TripStar
 from cabstar.operators.star_update import UpdatedStar
 from cabstar.pipeline import csv_to_star, etl_pipeline, joined_trips_table, load_star, prepare_star
-from cabstar.plans import analytics, corrections, dashboards, metrics, quality, reports, views
+from cabstar.plans import alerts, analytics, corrections, dashboards, demand, metrics, quality, reports, views
 from cabstar.schema import STAR_TABLES
 from cabstar.session import file_signature, path_exists, shared_dir, write_marker
 from cabstar.sources import catalog, csv_lines, files
@@ -271,6 +272,25 @@ def saved_filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.saved_filter_kpis(wide_trips(spark, data_dir), filters)
 
 
+def area_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and typical duration and distance between areas."""
+    return demand.area_flows(wide_trips(spark, data_dir))
+
+
+def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast pickups for every hour of the four weeks from 4 December 2016, beside what happened."""
+    return demand.hourly_demand(trip_star(spark, data_dir).staged(), dt.date(2016, 12, 4))
+
+
+def kpi_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's KPIs against the thirty days before; the unusual days are also written as a table."""
+    star = trip_star(spark, data_dir)
+    anomalies = alerts.kpi_anomalies(metrics.daily_kpis(star.wide()))
+    path = f"{star.layout.root}/kpi_alerts"
+    _write_once(spark, path, lambda: files.parquet_sink(alerts.alerts(anomalies), path))
+    return anomalies
+
+
 # ETL stages, catalog and files -----------------------------------------------
 
 def _job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
