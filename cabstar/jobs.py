@@ -20,7 +20,8 @@ from cabstar.operators import star as star_ops
 from cabstar.operators.star import TripStar
 from cabstar.operators.star_update import UpdatedStar
 from cabstar.pipeline import csv_to_star, etl_pipeline, joined_trips_table, load_star, prepare_star
-from cabstar.plans import alerts, analytics, corrections, dashboards, demand, metrics, quality, reports, views
+from cabstar.plans import alerts, analytics, corrections, dashboards, demand, fares, metrics, quality, reports, views
+from cabstar.plans.quality_trend import quality_by_month
 from cabstar.schema import STAR_TABLES
 from cabstar.session import file_signature, path_exists, shared_dir, write_marker
 from cabstar.sources import catalog, csv_lines, files
@@ -291,6 +292,14 @@ def kpi_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies
 
 
+def fare_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's fare beside what trips like it paid, far-off fares marked."""
+    star = trip_star(spark, data_dir)
+    path = f"{star.layout.root}/fare_estimates"
+    _write_once(spark, path, lambda: files.parquet_sink(fares.fare_estimates(star.staged()), path))
+    return fares.review_fares(star.staged(), spark.read.parquet(path))
+
+
 # ETL stages, catalog and files -----------------------------------------------
 
 def _job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -401,6 +410,11 @@ def data_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.report
 
 
+def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality checks per pickup month, with each score's change."""
+    return quality_by_month(read_table(spark, data_dir, "taxi_trips"))
+
+
 def type_validity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of raw time texts that fail to parse, as a check."""
     return quality.type_validity(read_table(spark, data_dir, "taxi_trips"))
