@@ -95,7 +95,8 @@ def later_copies(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id",
         "seq", F.expr("seq + lines - shiftleft(1, level)")).join(ranks.withColumnRenamed("rank", "tail"), [*_DOC, "seq", "level"])
     place = F.struct("doc_id", *_DOC, "start")
     found = saved(tails.select("doc_id", *_DOC, "start", "lines", "head", "tail"), "repeated-runs")
-    originals = found.groupBy("lines", "head", "tail").agg(F.min(place).alias("original"))
+    # Stored, so that the join can split a passage that very many documents share.
+    originals = saved(found.groupBy("lines", "head", "tail").agg(F.min(place).alias("original")), "first-runs")
     copies = found.join(originals, ["lines", "head", "tail"]).where(place > F.col("original"))
     numbers = lines.select(*_DOC, "seq", "line_no")
     first = numbers.withColumnsRenamed({"seq": "start", "line_no": "first_line"})

@@ -216,11 +216,14 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
-def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_copy_classes(docs: DataFrame, least: float = 0.8, short: float = SHORT, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among a document's exact and near copies.
 
     Two texts are linked if at least ``least`` of their shingles align, and classes follow
-    links. Equal texts are copies even if empty; a text without words has no other
+    links. Texts of up to ``short`` shingles are compared exactly; longer ones have to share a hash of
+    their sketches. ``short=math.inf`` compares all texts exactly, at a higher cost for long ones.
+    Equal texts are copies even if empty; a text without words has no other
     copies; a NULL text is a class of its own. Repeated rows are copies of each other.
     An empty table gives no rows, and other columns of ``docs`` are ignored.
     """
@@ -228,7 +231,7 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     copies = saved(keyed.select("doc_id", "node"), "text-keys")
     # A text is sketched wherever it occurs; copies then drop out by their key.
     # Short texts and the longer ones that can match them.
-    short = SHORT / least
+    short = short / least
     sketched = sketched_texts(keyed.where("text IS NOT NULL").select("node", "text"), short)
     buckets = saved(sketched.select("node", "length", F.posexplode("sketches").alias("ordering", "sketch")).distinct(), "sketches")
     short_texts = saved(buckets.where((F.col("ordering") == 0) & (F.col("length") <= short)).select("node"), "short-texts")
@@ -264,7 +267,8 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
         roots = components(links)
 
     named = copies.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    firsts = named.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    # Stored, so that the join can split a very large class.
+    firsts = saved(named.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("class_id")), "first-copies")
     return named.join(firsts, "root", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 

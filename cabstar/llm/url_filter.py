@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstar.llm.common import saved
+
 # Words of a rule with a fixed character on both sides, which therefore are whole
 # words of any address the rule matches.
 _WHOLE_WORD = r"(?<![A-Za-z0-9*])[A-Za-z0-9]+(?![A-Za-z0-9*]|$)"
@@ -69,7 +71,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     index = rule_index(rules.where("rule <> ''").distinct(), words)
     matched = words.join(index, "word").where(F.regexp_like("address", F.col("regex")))
     preference = F.struct(F.col("rule").startswith("*"), -F.length("rule"), "rule", "verdict")
-    best = matched.groupBy("host", "path").agg(F.min_by(F.struct("rule", "verdict"), preference).alias("best"))
+    # Stored, so that the join can split an address that very many pages have.
+    best = saved(matched.groupBy("host", "path").agg(F.min_by(F.struct("rule", "verdict"), preference).alias("best")), "matched-rules")
     return split.join(best, ["host", "path"], "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"))

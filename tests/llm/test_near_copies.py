@@ -1,5 +1,6 @@
 """Classes of near copies against a comparison of all pairs."""
 
+import math
 import random
 from itertools import combinations
 
@@ -61,6 +62,22 @@ def test_crowds_of_short_texts_match_a_comparison_of_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == expected(docs, 0.8)
 
 
+def test_long_texts_near_the_threshold(spark):
+    rng = random.Random(5)
+    # Made-up texts of 100 to 250 words, each with a copy of a similarity around 0.8.
+    docs = []
+    for _ in range(120):
+        words = [f"w{rng.randrange(9000)}" for _ in range(rng.randrange(100, 250))]
+        docs += [" ".join(words), edited(rng, words, len(words) // 45)]
+    docs = list(enumerate(docs))
+    frame, truth = spark.createDataFrame(docs, "doc_id long, text string"), expected(docs, 0.8)
+    links = {doc_id for doc_id, class_id in truth.items() if class_id != doc_id}
+    exact = {r.doc_id: r.class_id for r in near_copy_classes(frame, short=math.inf).collect()}
+    assert exact == truth and 20 < len(links) < 120
+    hashed = {r.doc_id for r in near_copy_classes(frame).where("doc_id <> class_id").collect()}
+    assert hashed <= links and len(hashed) >= 0.98 * len(links)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(1, None, 1), (2, None, 2), (3, "", 3), (4, "", 4), (5, "...", 5), (6, "one", 6), (6, "one", 6), (7, "One!", 7)],
