@@ -6,7 +6,7 @@ stage reads it. All stages but the last return the columns of the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.llm.common import saved
@@ -18,43 +18,66 @@ from cabstar.llm.pieces import default_model, encode_texts
 from cabstar.sources.files import read_table
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, which is equal for rows of equal id and text only; ids may be missing or repeated."""
-    return docs.withColumn("_row", F.struct("doc_id", F.md5("text").alias("digest")))
+def free_name(docs: DataFrame, name: str) -> str:
+    """A name for a further column that none of ``docs`` has."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def row_key() -> Column:
+    """Equal for rows of equal id and text only; ids may be missing or repeated."""
+    return F.struct("doc_id", F.md5("text").alias("digest"))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules, by their text or by their host."""
+    """Drop documents that fail the quality rules, by their text or by their host.
+
+    NULL and empty texts fail; repeated rows are judged alike; rows without a source only by their text.
+    """
+    row = free_name(docs, "_row")
     # A verdict follows from text and host, so one failing copy cannot be saved by another row's id.
-    keyed = docs.withColumn("_row", F.md5(F.concat_ws("\n", F.to_json(F.struct("doc_id", "source")), "text")))
-    kept = judge_documents(keyed, id_col="_row").where("kept").select(F.col("doc_id").alias("_row"))
-    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
+    keyed = docs.withColumn(row, F.md5(F.concat_ws("\n", F.to_json(F.struct("doc_id", "source")), "text")))
+    kept = judge_documents(keyed, id_col=row).where("kept").select(F.col("doc_id").alias(row))
+    return keyed.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut later copies of passages; documents left without text go."""
+    """Cut later copies of passages; documents left without text, NULL included, go.
+
+    Repeated rows count as one document and stay repeated.
+    """
     cut = without_repeated_passages(docs).where(F.col("text").rlike(r"\S"))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every class of near copies, and one row of it."""
-    keyed = with_row_key(docs)
-    first = near_copy_classes(keyed, id_col="_row").where("doc_id = class_id").select(F.col("doc_id").alias("_row"))
-    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    """Keep the first document of every class of near copies, and one row of it.
+
+    Empty texts are copies of each other; a NULL text is a copy of the other NULL texts of its id.
+    """
+    row = free_name(docs, "_row")
+    keyed = docs.withColumn(row, row_key())
+    first = near_copy_classes(keyed, id_col=row).where("doc_id = class_id").select(F.col("doc_id").alias(row))
+    return keyed.join(first, row, "left_semi").dropDuplicates([row]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or drop documents so that each source meets its target weight."""
-    keyed = with_row_key(docs)
+    """Repeat or drop documents so that each source meets its target weight.
+
+    Rows without a source form one of their own; NULL and empty texts have no size and go.
+    """
+    row, copy, copies = (free_name(docs, name) for name in ("_row", "_copy", "_copies"))
+    keyed = docs.withColumn(row, row_key())
     # Repeated rows are sampled one by one; their copies add up.
-    copies = mix_copies(keyed, id_col="_row").groupBy(F.col("doc_id").alias("_row")).agg(F.sum("copies").alias("_copies"))
-    taken = keyed.dropDuplicates(["_row"]).join(copies.where("_copies > 0"), "_row")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    drawn = mix_copies(keyed, id_col=row).groupBy(F.col("doc_id").alias(row)).agg(F.sum("copies").alias(copies))
+    taken = keyed.dropDuplicates([row]).join(drawn.where(F.col(copies) > 0), row)
+    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the texts into vocabulary pieces."""
+    """Encode the texts into vocabulary pieces; a NULL text has none."""
     return encode_texts(docs, default_model())
 
 
