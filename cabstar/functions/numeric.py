@@ -24,8 +24,8 @@ def col_of(c: str | Column) -> Column:
 
 
 def as_money(c: str | Column) -> Column:
-    """A cents-valued double as an exact two-place decimal."""
-    return col_of(c).cast(MONEY)
+    """A cents-valued double as an exact two-place decimal; NULL if it is too large to be money."""
+    return col_of(c).try_cast(MONEY)
 
 
 def money_sum(c: str | Column) -> Column:

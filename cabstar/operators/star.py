@@ -241,20 +241,6 @@ def wide_from_staged(staged: DataFrame) -> DataFrame:
     return staged.select(cols)
 
 
-def wide_from_star(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The wide view rebuilt from a fact table and its dimensions by left joins.
-
-    Equivalent to :func:`wide_from_keyed`; used when only the eight star tables
-    are at hand (for example tables registered from elsewhere).
-    """
-    joined = fact
-    for dim in DIMENSIONS:
-        joined = joined.join(dims[dim.name].drop(*[c for c in dims[dim.name].columns
-                                                   if c.startswith(("pick_", "drop_"))]),
-                             dim.key, "left")
-    return joined.select(WIDE_COLUMNS)
-
-
 @dataclass(frozen=True)
 class StarLayout:
     """Folder layout of one star build under ``root``."""

@@ -243,14 +243,6 @@ def _ordered(checks: DataFrame) -> DataFrame:
     return checks.withColumn("pos", F.element_at(order, F.col("check")))
 
 
-def star_checks(fact: DataFrame, datetime_dim: DataFrame, wide: DataFrame) -> DataFrame:
-    """The five checks of the star, one scan per table, with their report order."""
-    fact_checks, key_checks, dt_checks, wide_checks = _star_check_specs()
-    out = run_checks(fact, fact_checks).unionByName(run_checks(fact, key_checks)) \
-        .unionByName(run_checks(datetime_dim, dt_checks)).unionByName(run_checks(wide, wide_checks))
-    return _ordered(out)
-
-
 @dataclass
 class QualityReport:
     report: DataFrame

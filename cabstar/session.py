@@ -55,12 +55,6 @@ def build_session(master: str | None = None, app_name: str = "cabstar",
     return builder.getOrCreate()
 
 
-def apply_runtime_conf(spark: SparkSession) -> None:
-    """Apply the SQL settings that can change on a running session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared working folder named by ``spark.checkpoint.dir``.
 
