@@ -9,10 +9,11 @@ and runs the regular expressions of the rules found there, and of no others.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.llm.common import saved
+from cabstar.sources.files import read_table
 
 # Words of a rule with a fixed character on both sides, which therefore are whole
 # words of any address the rule matches.
@@ -76,3 +77,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     return split.join(best, ["host", "path"], "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"))
+
+
+# Whole hosts and paths that the corpus takes or leaves, and pages without an article.
+CORPUS_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"),
+                ("*/login/*", "block"), ("*/cart/*", "block"), ("*casino*", "block")]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages judged by the corpus rules; ``rule`` names a host rule only, ``matched`` any rule."""
+    rules = spark.createDataFrame(CORPUS_RULES, "rule string, verdict string")
+    judged = judge_urls(read_table(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", F.when(~F.col("rule").startswith("*"), F.col("rule")).alias("rule"),
+                         "verdict", F.col("rule").alias("matched"))
