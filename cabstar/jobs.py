@@ -20,8 +20,9 @@ from cabstar.operators import star as star_ops
 from cabstar.operators.star import TripStar
 from cabstar.operators.star_update import UpdatedStar
 from cabstar.pipeline import csv_to_star, etl_pipeline, joined_trips_table, load_star, prepare_star
-from cabstar.plans import alerts, analytics, corrections, dashboards, demand, fares, metrics, quality, reports, views
+from cabstar.plans import alerts, analytics, corrections, dashboards, demand, fares, fleet, metrics, quality, reports, views
 from cabstar.plans.quality_trend import quality_by_month
+from cabstar.publishing import AuditedPublication
 from cabstar.schema import STAR_TABLES
 from cabstar.session import file_signature, path_exists, shared_dir, write_marker
 from cabstar.sources import catalog, csv_lines, files
@@ -300,6 +301,16 @@ def fare_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.review_fares(star.staged(), spark.read.parquet(path))
 
 
+def fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clock hour, the most vehicles carrying passengers at once."""
+    return fleet.vehicles_in_use(trip_star(spark, data_dir).staged())
+
+
+def taxi_stand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hundred waiting places close to where passengers are picked up."""
+    return fleet.taxi_stands(trip_star(spark, data_dir).staged())
+
+
 # ETL stages, catalog and files -----------------------------------------------
 
 def _job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -485,6 +496,18 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.late_arrivals(read_table(spark, data_dir, "taxi_trips"), read_table(spark, data_dir, "late_trips"))
 
 
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup month's revenue as it was known at every later month end."""
+    return corrections.restated_revenue(corrections.trip_versions(
+        read_table(spark, data_dir, "taxi_trips"), read_table(spark, data_dir, "late_trips")))
+
+
+def audited_trip_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each month's late trips if they pass the quality checks; one row per month."""
+    root = _inputs_dir(spark, data_dir, "audited-trips", ("taxi_trips", "late_trips"))
+    return AuditedPublication(spark, trip_star(spark, data_dir).layout.staged, root).run(read_table(spark, data_dir, "late_trips"))
+
+
 def star_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add late trips to the star without rebuilding it; each table's rows before, added and after."""
     star, root = _stream_root(spark, data_dir, "incremental-load")

@@ -8,10 +8,11 @@ record sent very often costs no more than one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstar.functions import reference_sql as R
+from cabstar.functions.numeric import as_money, to_double
 from cabstar.operators.extract import parse_timestamps, typed_columns, typed_raw
 from cabstar.operators.quantiles import exact_percentiles_by
 from cabstar.schema import RAW_COLUMNS
@@ -46,6 +47,47 @@ def current_trips(versions: DataFrame) -> DataFrame:
     return trips.select(*(F.col(f"last.{c}") if c in CORRECTED_COLUMNS else c for c in RAW_COLUMNS), "versions", "last.corrected_at")
 
 
+def restated_revenue(versions: DataFrame) -> DataFrame:
+    """What each pickup month's trips and revenue were known to be at later month ends.
+
+    One row per pickup month and ``closing_month``: the pickup month itself, and each later month in which a
+    version of one of its trips was first received. ``change`` is the revenue minus that of the row before.
+    Trips without a pickup time are left out.
+
+    Each trip adds its change in value to the months it changed in, so a month's totals are running
+    sums over a few rows and no trip is read once per closing month.
+    """
+    pickup_month = F.trunc(F.to_date("tpep_pickup_datetime"), "month")
+    received = F.when(~F.col("first_load"), F.col("arrived_at"))
+    # The latest of both; a month that is NULL does not count.
+    closing_month = F.greatest(pickup_month, F.trunc(F.to_date(received), "month"))
+    last = F.max(F.struct(~F.col("first_load"), received, "total_amount", "fare_amount"))
+    states = versions.where("tpep_pickup_datetime IS NOT NULL").groupBy(*TRIP_COLUMNS, closing_month.alias("closing_month")).agg(
+        last["total_amount"].alias("total_amount"))
+    earlier = Window.partitionBy(*TRIP_COLUMNS).orderBy("closing_month")
+    amount = as_money("total_amount")
+    before = F.lag(F.struct(amount.alias("amount"))).over(earlier)
+    changes = states.select(
+        pickup_month.alias("pickup_month"), "closing_month", before.isNull().cast("int").alias("trips"),
+        (amount.isNotNull().cast("int") - F.coalesce(before["amount"].isNotNull(), F.lit(False)).cast("int")).alias("amounts"),
+        (F.coalesce(amount, F.lit(0)) - F.coalesce(before["amount"], F.lit(0))).alias("revenue"))
+    sums = ["trips", "amounts", "revenue"]
+    monthly = changes.groupBy("pickup_month", "closing_month").agg(*(F.sum(c).alias(c) for c in sums))
+
+    # A few rows per pickup month from here on. A month whose trips all came later starts with none.
+    rows = Window.partitionBy("pickup_month").orderBy("closing_month")
+    late_start = F.lag("closing_month").over(rows).isNull() & (F.col("closing_month") > F.col("pickup_month"))
+    row = F.struct("closing_month", *sums)
+    nothing = F.struct(F.col("pickup_month").alias("closing_month"), *((F.col(c) * 0).alias(c) for c in sums))
+    complete = monthly.withColumn("rows", F.when(late_start, F.array(nothing, row)).otherwise(F.array(row))).select(
+        "pickup_month", F.inline("rows"))
+    so_far = rows.rowsBetween(Window.unboundedPreceding, 0)
+    known = complete.select("pickup_month", "closing_month", F.sum("trips").over(so_far).alias("trips"), F.when(
+        F.sum("amounts").over(so_far) > 0, F.sum("revenue").over(so_far)).alias("revenue"))
+    return known.select("pickup_month", "closing_month", "trips", to_double(F.col("revenue")).alias("revenue"),
+                        to_double(F.col("revenue") - F.lag("revenue").over(rows)).alias("change"))
+
+
 def _hours_between(start: str, end: str) -> Column:
     return F.expr(f"CAST(CAST({end} - {start} AS INTERVAL SECOND) AS DECIMAL(18,6))").cast("double") / 3600
 
@@ -109,3 +151,20 @@ SELECT m AS pickup_month, n AS late_records, new_trips, versions - new_trips AS
        list_aggregate(d, 'quantile_cont', 0.9) / 3.6e9 AS p90_delay_hours,
        list_aggregate(d, 'quantile_cont', 0.99) / 3.6e9 AS p99_delay_hours, list_max(d) / 3.6e9 AS max_delay_hours FROM c
 """
+
+# Picks each trip's version anew for every closing month.
+RESTATED_REVENUE_SQL = _PARSED + f""",
+v AS (SELECT {_RAW}, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month, max(first_load) AS first_load,
+             CASE WHEN max(first_load) = 0 THEN min(arrived_at) END AS received
+      FROM parsed WHERE tpep_pickup_datetime IS NOT NULL GROUP BY {_RAW}),
+c AS (SELECT pickup_month, pickup_month AS closing_month FROM v UNION
+      SELECT pickup_month, CAST(date_trunc('month', received) AS DATE) FROM v WHERE received >= pickup_month + INTERVAL 1 MONTH),
+k AS (SELECT c.closing_month, v.*, row_number() OVER (
+               PARTITION BY c.closing_month, {', '.join('v.' + c for c in TRIP_COLUMNS)}
+               ORDER BY first_load, received DESC NULLS LAST, total_amount DESC NULLS LAST, fare_amount DESC NULLS LAST) AS place
+      FROM c JOIN v ON v.pickup_month = c.pickup_month AND (received IS NULL OR received < c.closing_month + INTERVAL 1 MONTH)),
+t AS (SELECT c.pickup_month, c.closing_month, count(k.place) AS trips, {R.money_sum('k.total_amount')} AS revenue
+      FROM c LEFT JOIN k ON k.pickup_month = c.pickup_month AND k.closing_month = c.closing_month AND k.place = 1 GROUP BY 1, 2)
+SELECT pickup_month, closing_month, trips, {R.as_double('revenue')} AS revenue,
+       {R.as_double('revenue - lag(revenue) OVER (PARTITION BY pickup_month ORDER BY closing_month)')} AS change FROM t
+"""

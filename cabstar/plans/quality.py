@@ -20,7 +20,9 @@ from pyspark.sql import types as T
 from cabstar.functions import reference_sql as R
 from cabstar.functions.numeric import money_mean, money_sum, money_value, round_value
 from cabstar.functions.timeparse import is_invalid_time_text
+from cabstar.operators.keys import with_row_key
 from cabstar.operators.star import DIMENSIONS
+from cabstar.schema import TIME_COLUMNS
 from cabstar.sources.files import json_report_sink
 
 CHECK_SCHEMA = T.StructType([
@@ -295,6 +297,29 @@ def quality_report(spark: SparkSession, fact: DataFrame, datetime_dim: DataFrame
     return QualityReport(result, row["status"], path)
 
 
+def quality_reports_by(trips: DataFrame, key: str, now: datetime | None = None) -> DataFrame:
+    """One report row per group of staged ``trips`` with the same ``key``, a column that is never NULL.
+
+    Each group is scored as :func:`quality_report` scores the star that its trips alone would make. All groups
+    share the same aggregations; nothing is saved, and a FAIL raises no error.
+    """
+    fact_checks, key_checks, dt_checks, wide_checks = _star_check_specs()
+    times = with_row_key(trips.select(key, *TIME_COLUMNS).distinct(), "datetime_id")
+    passes = [(trips, [a for c in fact_checks + wide_checks for a in c.aggregates] + _profile_aggregates()),
+              (trips, [a for c in key_checks for a in c.aggregates]), (times, [a for c in dt_checks for a in c.aggregates])]
+    groups = None
+    for table, aggregates in passes:
+        one = table.groupBy(key).agg(*aggregates)
+        groups = one if groups is None else groups.join(one, key)
+    by_name = {c.name: c.row() for c in fact_checks + key_checks + dt_checks + wide_checks}
+    scored = groups.withColumn("checks", F.array(*(by_name[name] for name in CHECK_ORDER)))
+    score = round_value(sum((F.col("checks")[i]["score"] for i in range(len(CHECK_ORDER))), F.lit(0.0)) / len(CHECK_ORDER))
+    stamp = F.lit((now or datetime.now(timezone.utc)).isoformat()).alias("timestamp")
+    return scored.withColumn("overall_score", score).select(
+        key, stamp, "checks", "overall_score", overall_status(F.col("overall_score")).alias("status"),
+        F.struct(*_profile_columns()).alias("profile"))
+
+
 TYPE_VALIDITY_CHECK_SQL = f"""
 WITH g AS (
   SELECT count(*) AS rows,
