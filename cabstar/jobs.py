@@ -301,6 +301,11 @@ def fare_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.review_fares(star.staged(), spark.read.parquet(path))
 
 
+def vendor_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per vendor and pickup date, with the days since the vendor last sent any."""
+    return metrics.vendor_activity(wide_trips(spark, data_dir))
+
+
 def fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clock hour, the most vehicles carrying passengers at once."""
     return fleet.vehicles_in_use(trip_star(spark, data_dir).staged())

@@ -411,3 +411,25 @@ SELECT payment_type_name, CAST(trips AS BIGINT) AS trips, CAST(tips AS DOUBLE) A
        {R.percent('tipped', 'trips')} AS tip_rate_pct
 FROM g ORDER BY total_tips DESC NULLS LAST, payment_type_name
 """
+
+
+def vendor_activity(wide: DataFrame) -> DataFrame:
+    """Per vendor and pickup date: trips, revenue, the share stored before sending, and days since the vendor's last date.
+
+    A NULL vendor is one like any other. A gap in ``days_since_previous`` shows a vendor that stopped sending.
+    """
+    stored = F.count_if(F.col("store_and_fwd_flag").rlike(r"^\s*[Yy]\s*$"))
+    trips = F.count(F.lit(1))
+    daily = wide.where("tpep_pickup_datetime IS NOT NULL").groupBy("vendorid", day_of("tpep_pickup_datetime").alias("metric_date")).agg(
+        trips.alias("trips"), money_value(money_sum("total_amount")).alias("revenue"), percent(stored, trips).alias("stored_share_pct"))
+    previous = F.lag("metric_date").over(Window.partitionBy("vendorid").orderBy("metric_date"))
+    return daily.withColumn("days_since_previous", F.date_diff("metric_date", previous))
+
+
+VENDOR_ACTIVITY_SQL = R.WIDE_TRIPS_CTE + f"""
+SELECT vendorid, CAST(tpep_pickup_datetime AS DATE) AS metric_date, count(*) AS trips, {R.as_double(R.money_sum('total_amount'))} AS revenue,
+       {R.percent("count(*) FILTER (upper(trim(store_and_fwd_flag)) = 'Y')", 'count(*)')} AS stored_share_pct,
+       date_diff('day', lag(CAST(tpep_pickup_datetime AS DATE)) OVER (PARTITION BY vendorid ORDER BY CAST(tpep_pickup_datetime AS DATE)),
+                 CAST(tpep_pickup_datetime AS DATE)) AS days_since_previous
+FROM wide WHERE tpep_pickup_datetime IS NOT NULL GROUP BY vendorid, CAST(tpep_pickup_datetime AS DATE)
+"""
