@@ -185,3 +185,40 @@ def test_an_empty_input_builds_an_empty_star(spark, scratch):
     wide = result.star.wide()
     assert reports.revenue_by_payment_type(wide).count() == 0
     assert analytics.revenue_statistics(wide).first().median_revenue is None
+
+
+def test_whole_trips_are_not_shuffled_to_large_dimensions(spark, scratch, monkeypatch):
+    # No dimension is small enough to be sent to every task, as with many millions of trips.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    plans = []
+    key_trips = S.key_trips
+
+    def noted(staged, dims):
+        keyed = key_trips(staged, dims)
+        plans.append(keyed._jdf.queryExecution().executedPlan().toString())
+        return keyed
+
+    monkeypatch.setattr(S, "key_trips", noted)
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        star = _build(spark, scratch, [raw_trip(), raw_trip(pickup_latitude=None)], "t_unshuffled").star
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert star.fact().count() == 2
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
+def test_dimension_rows_that_share_a_value_key_get_keys_of_their_own(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "value_key", lambda columns: F.xxhash64(*columns).bitwiseAND(F.lit(3)))
+    rows = [raw_trip(trip_distance=float(i), passenger_count=i % 7, pickup_latitude=40 + i / 100, total_amount=float(i),
+                     tpep_pickup_datetime=f"2024-01-03 10:{i:02d}:00") for i in range(40)]
+    rows += [raw_trip(trip_distance=None, pickup_latitude=None), raw_trip(trip_distance=-0.0, total_amount=1.5)]
+    star = _build(spark, scratch, rows, "t_shared").star
+    joined = star.fact()
+    for dim in S.DIMENSIONS:
+        table = star.table(dim.name)
+        assert table.select(dim.key).distinct().count() == table.count() == star.staged().select(*dim.natural_key).distinct().count()
+        joined = joined.join(table, dim.key, "left")
+    # Following every foreign key leads back to the trip's own values.
+    assert sorted(map(str, joined.select(WIDE_COLUMNS).collect())) == \
+        sorted(map(str, S.wide_from_staged(star.staged()).collect()))
