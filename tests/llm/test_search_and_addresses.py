@@ -23,6 +23,12 @@ def test_search_equals_all_scores(spark):
     assert set(map(tuple, found.collect())) == expected
 
 
+def test_search_never_broadcasts_vectors(spark):
+    vectors = spark.range(300).selectExpr("id AS vec_id", "array(float(id % 7), float(id % 5)) AS embedding")
+    plan = top_scores(vectors, F.col("vec_id") % 10 == 0, 5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
 def test_search_with_few_candidates(spark):
     schema = "vec_id long, embedding array<float>"
     pair = spark.createDataFrame([(0, [1.0]), (1, [2.0])], schema)
