@@ -26,6 +26,7 @@ def test_register_is_idempotent_and_keeps_the_data(spark, scratch):
     assert [f for f in _listing(scratch) if "/db" not in f[0]] == before
     spark.range(1).createOrReplaceTempView("not_in_the_database")
     names = sorted(r.table_name for r in catalog.list_tables(spark, "cat_test").collect())
+    spark.catalog.dropTempView("not_in_the_database")
     assert names == ["a", "b"]
     described = catalog.describe_tables(spark, "cat_test", ["a"]).collect()
     assert [(r.column_name, r.data_type, r.ordinal) for r in described] == \
